@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.functions import r2, r4, ratio
+from cardsentry.functions import r2, r4
 from cardsentry.sources.schemas import FEATURES, LABEL, RAW_RECORD
 
 TOP_N = 5
@@ -78,18 +78,35 @@ def feature_correlations(valid_with_hour: DataFrame, features: Sequence[str] = F
     return wide.select(F.inline(_correlation_cells(features))).select("feature", "correlation")
 
 
-def top_correlated_features(correlations: DataFrame, n: int = TOP_N) -> DataFrame:
+def _ranked_names(features: Sequence[str]):
+    """Known correlations as ``(correlation, feature)`` structs sorted ascending by both."""
+    return F.array_sort(F.filter(_correlation_cells(features), lambda c: c["correlation"].isNotNull()))
+
+
+def top_correlated_features(valid_with_hour: DataFrame, n: int = TOP_N, features: Sequence[str] = FEATURES) -> DataFrame:
     """``side, rank, feature, correlation``: the n lowest ('negative') and n highest ('positive').
 
     NULL correlations are left out; order is ascending by (correlation, feature name), so the
-    negative side ranks from the lowest up and the positive side from the highest down.
+    negative side ranks from the lowest up and the positive side from the highest down. All of
+    it is computed from the one-row aggregate of ``feature_correlations``.
     """
-    known = correlations.filter(F.col("correlation").isNotNull())
-    asc = Window.orderBy(F.asc("correlation"), F.asc("feature"))
-    desc = Window.orderBy(F.desc("correlation"), F.desc("feature"))
-    neg = known.withColumn("rank", F.row_number().over(asc)).filter(F.col("rank") <= n).withColumn("side", F.lit("negative"))
-    pos = known.withColumn("rank", F.row_number().over(desc)).filter(F.col("rank") <= n).withColumn("side", F.lit("positive"))
-    return neg.unionByName(pos).select("side", F.col("rank").cast("int").alias("rank"), "feature", "correlation")
+    wide = valid_with_hour.agg(*_correlation_aggs(features))
+    ranked = _ranked_names(features)
+    k = F.least(F.size(ranked), F.lit(n))
+    lowest = F.slice(ranked, F.lit(1), F.greatest(k, F.lit(1)))
+    highest = F.reverse(F.slice(ranked, F.greatest(F.size(ranked) - k + 1, F.lit(1)), F.greatest(k, F.lit(1))))
+
+    def side(name, cells):
+        return F.transform(
+            cells,
+            lambda c, i: F.struct(
+                F.lit(name).alias("side"), (i + 1).cast("int").alias("rank"), c["feature"].alias("feature"), c["correlation"].alias("correlation")
+            ),
+        )
+
+    empty = F.slice(side("negative", lowest), F.lit(1), F.lit(0))
+    rows = F.when(k > 0, F.concat(side("negative", lowest), side("positive", highest))).otherwise(empty)
+    return wide.select(F.inline(rows))
 
 
 def eda_summary(valid_with_hour: DataFrame, n: int = TOP_N, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -108,8 +125,7 @@ def eda_summary(valid_with_hour: DataFrame, n: int = TOP_N, features: Sequence[s
         r2(F.avg(F.when(F.col(LABEL) == 0, F.col("Amount")))).alias("avg_legit_amount"),
         *_correlation_aggs(features),
     )
-    ranked = F.array_sort(F.filter(_correlation_cells(features), lambda c: c["correlation"].isNotNull()))
-    names = F.transform(ranked, lambda c: c["feature"])
+    names = F.transform(_ranked_names(features), lambda c: c["feature"])
     k = F.least(F.size(names), F.lit(n))
     return wide.select(
         "total_transactions",
@@ -149,16 +165,3 @@ def stage_balance(df: DataFrame, stage: str) -> DataFrame:
     rate = _rate_pct(F.col("fraud_count"), F.col("legitimate_count") + F.col("fraud_count"))
     return agg.select(F.lit(stage).alias("stage"), "legitimate_count", "fraud_count", rate.alias("fraud_rate_pct"))
 
-
-__all__ = [
-    "amount_by_class",
-    "class_balance",
-    "dataset_shape",
-    "eda_summary",
-    "feature_correlations",
-    "fraud_rate_by_hour",
-    "ratio",
-    "split_class_balance",
-    "stage_balance",
-    "top_correlated_features",
-]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions import is_finite
-from cardsentry.sources.schemas import KEY, LABEL, RAW_NUMERIC, REQUEST_FIELDS
+from cardsentry.sources.schemas import LABEL, RAW_NUMERIC, REQUEST_FIELDS
 
 _INF = float("inf")
 
@@ -53,6 +53,22 @@ def transaction_errors(df: DataFrame) -> Column:
     return F.array_compact(F.array(*checks))
 
 
+def transaction_is_valid() -> Column:
+    """True exactly when ``transaction_errors`` is empty, as one compact predicate.
+
+    ``x - x`` is 0 for a finite ``x`` and NaN for NaN or an infinity (NULL for NULL), so the sum
+    of those differences is 0 only when every value is present and finite. The small expression
+    keeps planning cheap wherever only the valid rows are needed.
+    """
+    zero = None
+    for c in RAW_NUMERIC:
+        d = F.col(c) - F.col(c)
+        zero = d if zero is None else zero + d
+    amount_ok = F.col("Amount") >= F.lit(0.0)
+    label_ok = F.col(LABEL).isin(0, 1)
+    return F.coalesce((zero == F.lit(0.0)) & amount_ok & label_ok, F.lit(False))
+
+
 def validate_transactions(raw: DataFrame) -> DataFrame:
     """Raw columns plus ``valid`` and ``errors``, one row per input row.
 
@@ -60,13 +76,12 @@ def validate_transactions(raw: DataFrame) -> DataFrame:
     is 0 or 1. A negative or fractional Time and Amount 0 are valid; repeated content is judged
     like any other row.
     """
-    judged = raw.withColumn("errors", transaction_errors(raw))
-    return judged.withColumn("valid", F.size("errors") == F.lit(0))
+    return raw.withColumn("errors", transaction_errors(raw)).withColumn("valid", transaction_is_valid())
 
 
 def valid_transactions(raw: DataFrame) -> DataFrame:
     """Only the valid rows of ``raw``, with its original columns."""
-    return validate_transactions(raw).filter(F.col("valid")).drop("valid", "errors")
+    return raw.filter(transaction_is_valid())
 
 
 def _field_text(parsed: Column, field: str) -> tuple[Column, Column]:
@@ -150,15 +165,3 @@ def rejected_requests(judged: DataFrame) -> DataFrame:
     """Rejected requests with the original body text and their reasons."""
     return judged.filter(~F.col("valid")).select("request_id", "received_at", "body", "errors")
 
-
-__all__ = [
-    "KEY",
-    "REQUEST_REASONS",
-    "quarantine_transactions",
-    "rejected_requests",
-    "request_rejection_summary",
-    "transaction_errors",
-    "valid_transactions",
-    "validate_requests",
-    "validate_transactions",
-]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators import features as feat
 from cardsentry.operators import sampling, smote
-from cardsentry.operators.validation import quarantine_transactions, validate_transactions as judge
+from cardsentry.operators.validation import quarantine_transactions, valid_transactions, validate_transactions as judge
 from cardsentry.sources.schemas import FEATURES, KEY, LABEL, SPLIT_SCHEMA
 from cardsentry.sources.storage import ensure_checkpoint_dir, run_dir
 from cardsentry.sources.tables import read_checked, read_transactions as read_raw, table_path
@@ -30,9 +30,7 @@ def raw_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_with_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid transactions with ``Hour`` in place of ``Time``."""
-    judged = judge(raw_transactions(spark, tables_dir))
-    valid = judged.filter(F.col("valid")).drop("valid", "errors")
-    return feat.hour_of_day(valid)
+    return feat.hour_of_day(valid_transactions(raw_transactions(spark, tables_dir)))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -60,8 +58,7 @@ def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_frames(spark: SparkSession, raw: DataFrame) -> Prepared:
     """Run the preparation chain on raw transactions (validation included)."""
-    judged = judge(raw)
-    valid = feat.hour_of_day(judged.filter(F.col("valid")).drop("valid", "errors"))
+    valid = feat.hour_of_day(valid_transactions(raw))
     split = materialize(sampling.stratified_split(valid))
     scaler = feat.fit_robust_scaler(split.filter(F.col("split") == "train"))
     scaled = materialize(scaler.transform(split).select(KEY, "split", *FEATURES, LABEL))
@@ -154,7 +151,8 @@ def robust_scaler_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scaler.transform(split).select(KEY, "split", *FEATURES, LABEL)
 
 
-def _scaled_minority(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def scaled_train(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(scaled train rows, their fraud rows), materialised."""
     split = split_rows(spark, tables_dir)
     scaler = feat.fit_robust_scaler(split.filter(F.col("split") == "train"))
     train = materialize(scaler.transform(split.filter(F.col("split") == "train")).select(KEY, *FEATURES, LABEL))
@@ -163,19 +161,19 @@ def _scaled_minority(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, D
 
 def smote_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest other training frauds of each training fraud, exact."""
-    _, minority = _scaled_minority(spark, tables_dir)
+    _, minority = scaled_train(spark, tables_dir)
     return smote.smote_neighbors(minority)
 
 
 def approx_smote_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate five nearest other training frauds, linear in the number of frauds."""
-    _, minority = _scaled_minority(spark, tables_dir)
+    _, minority = scaled_train(spark, tables_dir)
     return smote.approx_smote_neighbors(minority)
 
 
 def smote_synthesize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The synthetic fraud rows that balance the training set."""
-    train, minority = _scaled_minority(spark, tables_dir)
+    train, minority = scaled_train(spark, tables_dir)
     counts = {r[LABEL]: r["n"] for r in train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
     n_new = counts.get(0, 0) - counts.get(1, 0)
     if n_new <= 0:
@@ -185,7 +183,7 @@ def smote_synthesize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def smote_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scaled train rows plus synthetic frauds: the balanced training set."""
-    train, _ = _scaled_minority(spark, tables_dir)
+    train, _ = scaled_train(spark, tables_dir)
     return smote.smote_resample(spark, train)
 
 
