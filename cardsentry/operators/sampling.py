@@ -9,6 +9,7 @@ themselves are never shuffled, and no class is funnelled into one task.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def class_quotas(counts: dict[int, int], test_size: float = TEST_SIZE) -> dict[i
     small = [c for c, k in counts.items() if k < 2]
     if small:
         raise ValueError(f"stratified split needs at least two rows per class; class {small} has fewer")
-    n_test = math.ceil(test_size * n)
+    n_test = math.ceil(Fraction(str(test_size)) * n)
     n_train = n - n_test
     base, rema = {}, {}
     for c, k in counts.items():

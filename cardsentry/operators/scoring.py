@@ -120,6 +120,6 @@ def score_transactions(raw: DataFrame, artifact: LinearArtifact) -> DataFrame:
         cols["fraud_probability"].alias("fraud_probability"),
         cols["threshold_used"].alias("threshold_used"),
         cols["risk_level"].alias("risk_level"),
-        F.when(F.col("valid"), F.lit(artifact.model_id)).alias("model_id"),
+        F.lit(artifact.model_id).alias("model_id"),
         "errors",
     )
