@@ -30,6 +30,9 @@ NON_FINITE_TOKEN = r"([\[:,]\s*)(?:[+-]?Infinity|[+-]?INF|NaN)(?=\s*[,\]}])"
 # Stand-in for such a token: a number beyond the double range, which a strict parser reads as
 # infinite. Unlike a quoted marker it cannot break a string value the pattern happens to match.
 _NON_FINITE_STANDIN = "1e999"
+# A whole body that is one JSON object: the strict parser stops after the first value, so text
+# after the closing brace is caught here.
+OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 # JSON value types that hold a number.
 _NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
@@ -109,7 +112,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     """
     parsed = parse_request_body(F.col("body"))
     staged = requests.withColumn("__json", parsed).withColumn(
-        "__is_object", F.coalesce(F.schema_of_variant(F.col("__json")).startswith("OBJECT"), F.lit(False))
+        "__is_object",
+        F.coalesce(F.schema_of_variant(F.col("__json")).startswith("OBJECT") & F.col("body").rlike(OBJECT_SHAPE), F.lit(False)),
     )
     values: dict[str, Column] = {}
     checks: list[Column] = []
