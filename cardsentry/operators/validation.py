@@ -33,8 +33,6 @@ _NON_FINITE_STANDIN = "1e999"
 # A whole body that is one JSON object: the strict parser stops after the first value, so text
 # after the closing brace is caught here.
 OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
-# JSON value types that hold a number.
-_NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
 def _reason(cond: Column, text: str) -> Column:
@@ -87,45 +85,51 @@ def valid_transactions(raw: DataFrame) -> DataFrame:
     return raw.filter(transaction_is_valid())
 
 
-def _field_text(parsed: Column, field: str) -> tuple[Column, Column]:
-    """(JSON type name, text) of ``field`` in a parsed body; both NULL when absent."""
-    value = F.try_variant_get(parsed, f"$.{field}", "variant")
-    return F.schema_of_variant(value), F.try_variant_get(parsed, f"$.{field}", "string")
+# Text a lenient JSON reader gives for NaN and infinity tokens and for numbers beyond the double
+# range: the name of the value in quotes, which no JSON string's content can be read back as.
+NON_FINITE_TEXT = r'^"[+-]?(NaN|Infinity|INF)"$'
+_FIELDS_AS_TEXT = ", ".join(f"`{f}` string" for f in REQUEST_FIELDS)
 
 
 def parse_request_body(body: Column) -> Column:
     """The body parsed strictly as JSON, non-numeric number tokens read as infinite numbers.
 
     Tokens such as ``NaN`` or ``Infinity`` make a body non-finite, not malformed; anything else
-    a strict parser rejects (truncation, trailing text, an empty body) stays NULL.
+    a strict parser rejects (truncation, an empty body, repeated keys) stays NULL.
     """
     marked = F.regexp_replace(body, NON_FINITE_TOKEN, f"$1 {_NON_FINITE_STANDIN}")
     return F.try_parse_json(marked)
 
 
+def is_json_object(body: Column) -> Column:
+    """True when the whole body is one well-formed JSON object."""
+    strict = parse_request_body(body)
+    return F.coalesce(strict.isNotNull() & body.rlike(OBJECT_SHAPE), F.lit(False))
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Judge each JSON request body; typed fields for accepted ones, reasons for rejected ones.
 
     Output: ``request_id, received_at, body, valid, errors, Time, Amount, V1..V28``. A field is
     accepted as a JSON number or a string holding one (``"1.5"``, ``"2e-3"``); it must be finite
     and Amount must not be negative. Extra fields are ignored; field names are case-sensitive.
+    One lenient pass reads every field as text; a strict parse only decides well-formedness.
     """
-    parsed = parse_request_body(F.col("body"))
-    staged = requests.withColumn("__json", parsed).withColumn(
-        "__is_object",
-        F.coalesce(F.schema_of_variant(F.col("__json")).startswith("OBJECT") & F.col("body").rlike(OBJECT_SHAPE), F.lit(False)),
+    staged = requests.select(
+        "request_id", "received_at", "body",
+        is_json_object(F.col("body")).alias("__is_object"),
+        F.from_json(F.col("body"), _FIELDS_AS_TEXT).alias("__f"),
     )
     values: dict[str, Column] = {}
     checks: list[Column] = []
     for field in REQUEST_FIELDS:
-        kind, text = _field_text(F.col("__json"), field)
-        is_number = kind.rlike(_NUMBER_KINDS)
-        is_string = kind == F.lit("STRING")
-        numeric_text = is_number | (is_string & text.rlike(JSON_NUMBER))
+        text = F.col("__f").getField(field)
+        missing = text.isNull()
+        named_non_finite = text.rlike(NON_FINITE_TEXT)
+        numeric_text = text.rlike(JSON_NUMBER)
         number = F.when(numeric_text, text.try_cast("double"))
-        missing = kind.isNull() | (kind == F.lit("VOID"))
-        not_finite = numeric_text & ~is_finite(number)
-        not_numeric = ~missing & ~numeric_text
+        not_finite = named_non_finite | (numeric_text & ~is_finite(number))
+        not_numeric = ~missing & ~named_non_finite & ~numeric_text
         checks += [
             _reason(missing, f"{MISSING_FIELD}: {field}"),
             _reason(not_numeric, f"{NOT_NUMERIC}: {field}"),
@@ -136,11 +140,10 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         values[field] = number
     field_errors = F.array_compact(F.array(*checks))
     errors = F.when(F.col("__is_object"), field_errors).otherwise(F.array(F.lit(f"{MALFORMED}: body")))
-    judged = staged.withColumn("errors", errors).withColumn("valid", F.size("errors") == F.lit(0))
-    typed = {f: F.when(F.col("valid"), v) for f, v in values.items()}
-    return judged.withColumns(typed).select(
-        "request_id", "received_at", "body", "valid", "errors", *REQUEST_FIELDS
-    )
+    judged = staged.select("request_id", "received_at", "body", "__f", errors.alias("errors"))
+    judged = judged.withColumn("valid", F.size("errors") == F.lit(0))
+    typed = [F.when(F.col("valid"), v).alias(f) for f, v in values.items()]
+    return judged.select("request_id", "received_at", "body", "valid", "errors", *typed)
 
 
 def rejection_reasons(errors: Column) -> Column:
