@@ -107,9 +107,10 @@ def decision_columns(p: Column, threshold: float) -> dict[str, Column]:
     }
 
 
-def score_transactions(raw: DataFrame, artifact: LinearArtifact) -> DataFrame:
+def score_transactions(raw: DataFrame, artifact: LinearArtifact, keep: tuple[str, ...] = ()) -> DataFrame:
     """Score raw transactions: ``txn_id, valid, is_fraud, fraud_probability, threshold_used,
-    risk_level, model_id`` plus ``errors``; invalid rows keep NULL scores."""
+    risk_level, model_id``, the raw columns named in ``keep``, and ``errors``; invalid rows keep
+    NULL scores."""
     judged = validate_transactions(raw).withColumn("Hour", hour_from_time(F.col("Time")))
     p = F.when(F.col("valid"), artifact.probability())
     cols = decision_columns(F.col("__p"), artifact.threshold)
@@ -121,5 +122,6 @@ def score_transactions(raw: DataFrame, artifact: LinearArtifact) -> DataFrame:
         cols["threshold_used"].alias("threshold_used"),
         cols["risk_level"].alias("risk_level"),
         F.lit(artifact.model_id).alias("model_id"),
+        *keep,
         "errors",
     )

@@ -50,10 +50,8 @@ def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flagged_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions the active model flags as fraud, with amount, probability and risk band."""
     model = active_artifact(artifacts(spark, tables_dir))
-    raw = raw_transactions(spark, tables_dir)
-    scored = score_transactions(raw, model).filter(F.col("is_fraud"))
-    amounts = raw.select(KEY, "Amount")
-    return scored.join(amounts, KEY).select(KEY, "Amount", "fraud_probability", "risk_level", "threshold_used")
+    scored = score_transactions(raw_transactions(spark, tables_dir), model, keep=("Amount",))
+    return scored.filter(F.col("is_fraud")).select(KEY, "Amount", "fraud_probability", "risk_level", "threshold_used")
 
 
 def evaluate_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
