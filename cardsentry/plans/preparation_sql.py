@@ -88,7 +88,79 @@ SELECT split, CAST(count(*) AS BIGINT) AS n_rows,
 FROM split GROUP BY split
 """
 
+_F = [f"V{i}" for i in range(1, 29)] + ["Amount", "Hour"]
+_D2 = " + ".join(f"(a.{f} - b.{f}) * (a.{f} - b.{f})" for f in _F)
+_LERP = ", ".join(f"p.x_{f} + d.u * (p.y_{f} - p.x_{f}) AS {f}" for f in _F)
+_XY = ", ".join(f"x.{f} AS x_{f}, y.{f} AS y_{f}" for f in _F)
+_FEATS = ", ".join(_F)
+
+SMOTE = f"""
+{SPLIT},
+scaled AS (
+  SELECT s.txn_id, s.split, {', '.join(f's.V{i}' for i in range(1, 29))},
+         (s.Amount - c.a50) / CASE WHEN c.a75 - c.a25 = 0 THEN 1.0 ELSE c.a75 - c.a25 END AS Amount,
+         (CAST(s.Hour AS DOUBLE) - c.h50) / CASE WHEN c.h75 - c.h25 = 0 THEN 1.0 ELSE c.h75 - c.h25 END AS Hour,
+         s.Class
+  FROM split s, scaler c
+),
+train AS (SELECT * FROM scaled WHERE split = 'train'),
+minority AS (SELECT * FROM train WHERE Class = 1),
+nn AS (
+  SELECT txn_id, CAST(row_number() OVER (PARTITION BY txn_id ORDER BY d2, neighbor_id) AS INTEGER) AS rank, neighbor_id, sqrt(d2) AS distance
+  FROM (SELECT a.txn_id, b.txn_id AS neighbor_id, {_D2} AS d2 FROM minority a JOIN minority b ON a.txn_id <> b.txn_id)
+  QUALIFY rank <= 5
+),
+counts AS (SELECT count(*) FILTER (WHERE Class = 0) AS n_major, count(*) FILTER (WHERE Class = 1) AS n_minor FROM train),
+numbered AS (
+  SELECT nn.txn_id, nn.neighbor_id, (dense_rank() OVER (ORDER BY nn.txn_id) - 1) * 5 + nn.rank - 1 AS q FROM nn
+),
+pairs AS (
+  SELECT n.q, {_XY} FROM numbered n JOIN minority x ON x.txn_id = n.txn_id JOIN minority y ON y.txn_id = n.neighbor_id
+),
+draws AS (
+  SELECT i,
+         ('0x' || substr(md5('42:pair:' || CAST(i AS VARCHAR)), 1, 8))::BIGINT % (5 * n_minor) AS q,
+         CAST(('0x' || substr(md5('42:gap:' || CAST(i AS VARCHAR)), 1, 8))::BIGINT AS DOUBLE) / 4294967296.0 AS u
+  FROM (SELECT unnest(range(greatest(n_major - n_minor, 0))) AS i, n_minor FROM counts)
+),
+synthetic AS (
+  SELECT -(d.i + 1) AS txn_id, {_LERP}, 1 AS Class FROM draws d JOIN pairs p USING (q)
+),
+resampled AS (
+  SELECT txn_id, {_FEATS}, Class, false AS synthetic FROM train
+  UNION ALL SELECT txn_id, {_FEATS}, Class, true FROM synthetic
+),
+prepared AS (
+  SELECT 'train' AS split, txn_id, {_FEATS}, Class, synthetic FROM resampled
+  UNION ALL SELECT 'test', txn_id, {_FEATS}, Class, false FROM scaled WHERE split = 'test'
+)"""
+
+SMOTE_NEIGHBORS_SQL = f"WITH {SMOTE} SELECT txn_id, rank, neighbor_id, distance FROM nn"
+SMOTE_SYNTHESIZE_SQL = f"WITH {SMOTE} SELECT txn_id, {_FEATS}, Class FROM synthetic"
+SMOTE_RESAMPLE_SQL = f"WITH {SMOTE} SELECT txn_id, {_FEATS}, Class, synthetic FROM resampled"
+PREPARE_TRAINING_DATA_SQL = f"WITH {SMOTE} SELECT * FROM prepared"
+WRITE_SPLITS_SQL = PREPARE_TRAINING_DATA_SQL
+READ_SPLITS_SQL = f"WITH {SMOTE} SELECT split, txn_id, [{_FEATS}] AS features, Class AS label, synthetic FROM prepared"
+SMOTE_CLASS_BALANCE_SQL = f"""
+WITH {SMOTE}
+SELECT 'before' AS stage, CAST(count(*) FILTER (WHERE Class = 0) AS BIGINT) AS legitimate_count,
+       CAST(count(*) FILTER (WHERE Class = 1) AS BIGINT) AS fraud_count,
+       floor(100.0 * count(*) FILTER (WHERE Class = 1) / count(*) * 10000 + 0.5) / 10000 AS fraud_rate_pct
+FROM train
+UNION ALL
+SELECT 'after', CAST(count(*) FILTER (WHERE Class = 0) AS BIGINT), CAST(count(*) FILTER (WHERE Class = 1) AS BIGINT),
+       floor(100.0 * count(*) FILTER (WHERE Class = 1) / count(*) * 10000 + 0.5) / 10000
+FROM resampled
+"""
+
 QUERIES = {
+    "smote_neighbors": SMOTE_NEIGHBORS_SQL,
+    "smote_synthesize": SMOTE_SYNTHESIZE_SQL,
+    "smote_resample": SMOTE_RESAMPLE_SQL,
+    "prepare_training_data": PREPARE_TRAINING_DATA_SQL,
+    "write_splits": WRITE_SPLITS_SQL,
+    "read_splits": READ_SPLITS_SQL,
+    "smote_class_balance": SMOTE_CLASS_BALANCE_SQL,
     "read_transactions": READ_TRANSACTIONS_SQL,
     "hour_of_day": HOUR_OF_DAY_SQL,
     "select_features": SELECT_FEATURES_SQL,

@@ -49,7 +49,27 @@ SELECT Hour, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) FILTER (WHERE Cla
 FROM valid_hour GROUP BY Hour
 """
 
+EDA_SUMMARY_SQL = f"""
+WITH {VALID}, corr AS ({_CORR}),
+known AS (SELECT * FROM corr WHERE correlation IS NOT NULL),
+neg AS (SELECT list(feature ORDER BY correlation, feature) AS l
+        FROM (SELECT * FROM known ORDER BY correlation, feature LIMIT 5)),
+pos AS (SELECT list(feature ORDER BY correlation, feature) AS l
+        FROM (SELECT * FROM known ORDER BY correlation DESC, feature DESC LIMIT 5)),
+totals AS (
+  SELECT CAST(count(*) AS BIGINT) AS total_transactions,
+         CAST(count(*) FILTER (WHERE Class = 1) AS BIGINT) AS fraud_count,
+         CAST(count(*) FILTER (WHERE Class = 0) AS BIGINT) AS legitimate_count,
+         CASE WHEN count(*) > 0 THEN floor(100.0 * count(*) FILTER (WHERE Class = 1) / count(*) * 10000 + 0.5) / 10000 END AS fraud_rate_pct,
+         floor(avg(Amount) FILTER (WHERE Class = 1) * 100 + 0.5) / 100 AS avg_fraud_amount,
+         floor(avg(Amount) FILTER (WHERE Class = 0) * 100 + 0.5) / 100 AS avg_legit_amount
+  FROM valid_hour
+)
+SELECT t.*, pos.l AS top_positive_features, neg.l AS top_negative_features FROM totals t, pos, neg
+"""
+
 QUERIES = {
+    "eda_summary": EDA_SUMMARY_SQL,
     "dataset_shape": DATASET_SHAPE_SQL,
     "class_balance": CLASS_BALANCE_SQL,
     "amount_by_class": AMOUNT_BY_CLASS_SQL,
