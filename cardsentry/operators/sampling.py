@@ -47,8 +47,14 @@ def split_hash(seed: int = SEED) -> F.Column:
     return F.md5(F.concat(F.lit(f"{seed}:split:"), F.col(KEY).cast("string")))
 
 
-def _prefix_digits(n_rows: int, rows_per_bucket: int) -> int:
-    return int(min(12, max(1, math.ceil(math.log(max(2, n_rows / max(1, rows_per_bucket)), 16)))))
+def _prefix_digits(n_rows: int, rows_per_bucket: int | None) -> int:
+    """Hex digits of the bucket prefix.
+
+    By default about sqrt(n) buckets, so both the per-class window over bucket counts and the
+    ranking of the one boundary bucket handle about sqrt(n) rows each.
+    """
+    target = math.sqrt(max(1, n_rows)) if rows_per_bucket is None else max(1, rows_per_bucket)
+    return int(min(12, max(1, math.ceil(math.log(max(2, n_rows / target), 16)))))
 
 
 def stratified_split(
@@ -56,13 +62,13 @@ def stratified_split(
     test_size: float = TEST_SIZE,
     seed: int = SEED,
     label: str = LABEL,
-    rows_per_bucket: int = 100_000,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Add ``split`` ('train' or 'test') with exact per-class sizes; one row per input row.
 
     Within a class, rows are ordered by (md5 of ``'{seed}:split:{txn_id}'``, txn_id) and the
-    first ``test quota`` of them are test rows. ``rows_per_bucket`` sizes the hash buckets; it
-    changes the work per task, never the result.
+    first ``test quota`` of them are test rows. ``rows_per_bucket`` sizes the hash buckets
+    (about sqrt(n) rows when not given); it changes the work per task, never the result.
     """
     staged = rows.withColumn("__h", split_hash(seed))
     class_counts = {r[label]: r["n"] for r in staged.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -52,6 +52,11 @@ class LinearArtifact:
             raise ArtifactError(f"model {row['model_id']} ({row['model_name']}) has no linear coefficients")
         if len(coefs) != len(names):
             raise ArtifactError(f"model {row['model_id']}: {len(coefs)} coefficients for {len(names)} features")
+        for name in ("amount_center", "amount_scale", "hour_center", "hour_scale"):
+            if row[name] is None:
+                raise ArtifactError(f"model {row['model_id']}: {name} is missing")
+        if row["amount_scale"] == 0 or row["hour_scale"] == 0:
+            raise ArtifactError(f"model {row['model_id']}: a scale of 0 cannot be applied")
         known = set(COMPONENTS) | {"Amount", "Hour"}
         unknown = [n for n in names if n not in known]
         if unknown:

@@ -190,7 +190,20 @@ SELECT b.model_name, b.threshold AS best_threshold, b.f1, b.precision, b.recall
 FROM best b JOIN chosen USING (model_name)
 """
 
+TUNED_MODEL_METADATA_SQL = f"""
+WITH {COUNTS_AT_CUTOFF}, {RATES}, {EXACT_AUC},
+chosen AS (SELECT model_name FROM rates WHERE f1 > 0 ORDER BY f1 DESC, {DECLARED_ORDER}, model_name LIMIT 1),
+{SWEEP}
+SELECT r.model_name,
+       {{'f1': r.f1, 'precision': r.precision, 'recall': r.recall,
+        'roc_auc': floor(a.exact_auc * 10000 + 0.5) / 10000}} AS metrics,
+       b.threshold AS best_threshold,
+       {{'f1': b.f1, 'precision': b.precision, 'recall': b.recall}} AS tuned_metrics
+FROM rates r JOIN chosen USING (model_name) JOIN auc a USING (model_name) JOIN best b USING (model_name)
+"""
+
 QUERIES = {
+    "tuned_model_metadata": TUNED_MODEL_METADATA_SQL,
     "confusion_matrix": CONFUSION_MATRIX_SQL,
     "binary_metrics": BINARY_METRICS_SQL,
     "roc_auc": ROC_AUC_SQL,

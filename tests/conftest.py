@@ -51,12 +51,12 @@ def normalise(value, digits: int = 9):
         if math.isnan(value):
             return None
         return round(value, digits)
+    if hasattr(value, "asDict"):
+        return normalise(value.asDict(), digits)
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v, digits) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, normalise(v, digits)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return normalise(tuple(value), digits)
     if hasattr(value, "tolist"):
         return normalise(value.tolist(), digits)
     return value
