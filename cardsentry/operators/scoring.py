@@ -116,10 +116,10 @@ def score_transactions(raw: DataFrame, artifact: LinearArtifact, keep: tuple[str
     """Score raw transactions: ``txn_id, valid, is_fraud, fraud_probability, threshold_used,
     risk_level, model_id``, the raw columns named in ``keep``, and ``errors``; invalid rows keep
     NULL scores."""
-    judged = validate_transactions(raw).withColumn("Hour", hour_from_time(F.col("Time")))
+    checked = validate_transactions(raw).withColumn("Hour", hour_from_time(F.col("Time")))
     p = F.when(F.col("valid"), artifact.probability())
     cols = decision_columns(F.col("__p"), artifact.threshold)
-    return judged.withColumn("__p", p).select(
+    return checked.withColumn("__p", p).select(
         KEY,
         "valid",
         cols["is_fraud"].alias("is_fraud"),

@@ -74,7 +74,7 @@ def validate_transactions(raw: DataFrame) -> DataFrame:
     """Raw columns plus ``valid`` and ``errors``, one row per input row.
 
     Valid means Time, V1..V28 and Amount are present, not NaN and finite, Amount >= 0 and Class
-    is 0 or 1. A negative or fractional Time and Amount 0 are valid; repeated content is judged
+    is 0 or 1. A negative or fractional Time and Amount 0 are valid; repeated content is checked
     like any other row.
     """
     return raw.withColumn("errors", transaction_errors(raw)).withColumn("valid", transaction_is_valid())
@@ -108,7 +108,7 @@ def is_json_object(body: Column) -> Column:
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """Judge each JSON request body; typed fields for accepted ones, reasons for rejected ones.
+    """Check each JSON request body; typed fields for accepted ones, reasons for rejected ones.
 
     Output: ``request_id, received_at, body, valid, errors, Time, Amount, V1..V28``. A field is
     accepted as a JSON number or a string holding one (``"1.5"``, ``"2e-3"``); it must be finite
@@ -140,10 +140,10 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         values[field] = number
     field_errors = F.array_compact(F.array(*checks))
     errors = F.when(F.col("__is_object"), field_errors).otherwise(F.array(F.lit(f"{MALFORMED}: body")))
-    judged = staged.select("request_id", "received_at", "body", "__f", errors.alias("errors"))
-    judged = judged.withColumn("valid", F.size("errors") == F.lit(0))
+    checked = staged.select("request_id", "received_at", "body", "__f", errors.alias("errors"))
+    checked = checked.withColumn("valid", F.size("errors") == F.lit(0))
     typed = [F.when(F.col("valid"), v).alias(f) for f, v in values.items()]
-    return judged.select("request_id", "received_at", "body", "valid", "errors", *typed)
+    return checked.select("request_id", "received_at", "body", "valid", "errors", *typed)
 
 
 def rejection_reasons(errors: Column) -> Column:
@@ -151,9 +151,9 @@ def rejection_reasons(errors: Column) -> Column:
     return F.array_distinct(F.transform(errors, lambda e: F.split(e, ":").getItem(0)))
 
 
-def request_rejection_summary(judged: DataFrame) -> DataFrame:
+def request_rejection_summary(checked: DataFrame) -> DataFrame:
     """Rejected requests per reason, each request once per reason, plus ``'any'`` for all rejected."""
-    rejected = judged.filter(~F.col("valid"))
+    rejected = checked.filter(~F.col("valid"))
     per_reason = (
         rejected.select(F.explode(rejection_reasons(F.col("errors"))).alias("reason"))
         .groupBy("reason")
@@ -163,12 +163,12 @@ def request_rejection_summary(judged: DataFrame) -> DataFrame:
     return per_reason.unionByName(overall).filter(F.col("n_requests") > 0)
 
 
-def quarantine_transactions(judged: DataFrame) -> DataFrame:
+def quarantine_transactions(checked: DataFrame) -> DataFrame:
     """Invalid transactions with all raw columns and their reasons."""
-    return judged.filter(~F.col("valid")).drop("valid")
+    return checked.filter(~F.col("valid")).drop("valid")
 
 
-def rejected_requests(judged: DataFrame) -> DataFrame:
+def rejected_requests(checked: DataFrame) -> DataFrame:
     """Rejected requests with the original body text and their reasons."""
-    return judged.filter(~F.col("valid")).select("request_id", "received_at", "body", "errors")
+    return checked.filter(~F.col("valid")).select("request_id", "received_at", "body", "errors")
 

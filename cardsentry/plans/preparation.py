@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators import features as feat
 from cardsentry.operators import sampling, smote
-from cardsentry.operators.validation import quarantine_transactions, valid_transactions, validate_transactions as judge
+from cardsentry.operators.validation import quarantine_transactions, valid_transactions, validate_transactions as check_rows
 from cardsentry.sources.schemas import FEATURES, KEY, LABEL, SPLIT_SCHEMA
 from cardsentry.sources.storage import ensure_checkpoint_dir, run_dir
 from cardsentry.sources.tables import read_checked, read_transactions as read_raw, table_path
@@ -105,9 +105,9 @@ def read_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``txn_id, valid, errors`` per raw row; invalid rows are also written to a quarantine table."""
-    judged = judge(raw_transactions(spark, tables_dir))
-    quarantine_transactions(judged).write.mode("overwrite").parquet(os.path.join(run_dir(spark, "quarantine"), "transactions"))
-    return judged.select(KEY, "valid", "errors")
+    checked = check_rows(raw_transactions(spark, tables_dir))
+    quarantine_transactions(checked).write.mode("overwrite").parquet(os.path.join(run_dir(spark, "quarantine"), "transactions"))
+    return checked.select(KEY, "valid", "errors")
 
 
 def derive_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def evaluate_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each raw JSON request judged: typed fields for accepted ones, reasons for rejected ones."""
+    """Each raw JSON request checked: typed fields for accepted ones, reasons for rejected ones."""
     return val.validate_requests(requests(spark, tables_dir)).drop("body")
 
 
@@ -102,12 +102,12 @@ def rejected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def request_features(judged: DataFrame, model) -> DataFrame:
+def request_features(checked: DataFrame, model) -> DataFrame:
     """``request_id, received_at, features`` for accepted requests, scaled with the model's scaler."""
     hour = hour_from_time(F.col("Time"))
     values = model.feature_values(F.col("Amount"), hour)
     vector = F.array(*[values[c] for c in COMPONENTS], values["Amount"], values["Hour"])
-    return judged.filter(F.col("valid")).select("request_id", "received_at", vector.alias("features"))
+    return checked.filter(F.col("valid")).select("request_id", "received_at", vector.alias("features"))
 
 
 def preprocess_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,12 +116,12 @@ def preprocess_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return request_features(val.validate_requests(requests(spark, tables_dir)), model)
 
 
-def score_requests(judged: DataFrame, model) -> DataFrame:
-    """Judged requests scored by ``model``: rejected ones keep NULL score columns."""
+def score_requests(checked: DataFrame, model) -> DataFrame:
+    """Checked requests scored by ``model``: rejected ones keep NULL score columns."""
     hour = hour_from_time(F.col("Time"))
     p = F.when(F.col("valid"), model.probability(F.col("Amount"), hour))
     cols = decision_columns(F.col("__p"), model.threshold)
-    return judged.withColumn("__p", p).select(
+    return checked.withColumn("__p", p).select(
         "request_id", "received_at", "valid",
         cols["is_fraud"].alias("is_fraud"), cols["fraud_probability"].alias("fraud_probability"),
         cols["threshold_used"].alias("threshold_used"), cols["risk_level"].alias("risk_level"),

@@ -48,9 +48,9 @@ def start(
     from cardsentry.plans.serving import score_requests
 
     model = active_artifact(spark.read.parquet(artifacts_path))
-    judged = val.validate_requests(request_stream(spark, source_dir, source_glob, max_files))
-    scored = score_requests(judged, model)
-    rejected = val.rejected_requests(judged)
+    checked = val.validate_requests(request_stream(spark, source_dir, source_glob, max_files))
+    scored = score_requests(checked, model)
+    rejected = val.rejected_requests(checked)
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     queries = []
     for name, frame, path in (("scores", scored, scores_path), ("rejected", rejected, rejected_path)):
