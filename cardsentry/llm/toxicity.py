@@ -22,6 +22,7 @@ from cardsentry.llm.language_id import held_out
 from cardsentry.sources.tables import table_path
 
 FIT_ROWS = 3000  # labelled documents of each class, about, that dictionaries and weights are learned from
+RECURRING = 0.02  # share of toxic texts in which a word must stand to set them apart
 _LENGTHS = 16  # longer windows count as this many bytes
 _CACHED = 600_000
 _TAIL = b"-" * 32  # a window is never matched in its last bytes, so each gets the same tail
@@ -31,7 +32,7 @@ def _dictionary(texts: list[bytes], size: int) -> bytes:
     """A trained dictionary, or the texts themselves if they are too few to train one."""
     samples = [text[at : at + 400] for text in texts for at in range(0, len(text), 400)]
     try:
-        return zstandard.train_dictionary(size, [s for s in samples if len(s) >= 8], level=3, d=6, k=16).as_bytes()
+        return zstandard.train_dictionary(size, [s for s in samples if len(s) >= 8], level=3, d=6, k=32).as_bytes()
     except zstandard.ZstdError:
         return b"".join(texts)[-size:]
 
@@ -89,23 +90,24 @@ class ToxicityModel:
 def dictionaries(toxic: list[bytes], ordinary: list[bytes], plain: set[bytes]) -> ToxicityModel:
     """Dictionaries of ordinary text and of the words that recur in toxic texts but aren't ``plain``."""
     recurring = Counter(word for text in toxic for word in set(text.split()) - plain)
-    apart = [b" ".join(word for word in text.split() if recurring[word] > 1 + (len(toxic) > 200)) for text in toxic]
-    return ToxicityModel(_dictionary(ordinary, 64 << 10), _dictionary([b" " + a + b" " for a in apart if a], 4 << 10))
+    apart = [b" ".join(word for word in text.split() if recurring[word] > max(1, RECURRING * len(toxic))) for text in toxic]
+    return ToxicityModel(_dictionary(ordinary, 62 << 10), _dictionary([b" " + a + b" " for a in apart if a], 2 << 10))
 
 
 def learn(toxic: list[str], ordinary: list[str], toxic_share: float) -> ToxicityModel:
-    """Dictionaries from all texts, with weights that fit dictionaries from one half to the other half.
+    """Train the dictionaries on half of the texts and calibrate the weights on the other half.
 
     ``toxic_share`` is the share of toxic texts among all, which the sample need not have.
     """
     bad, good = ([text.encode().lower() for text in texts] for texts in (toxic, ordinary))
     plain = {word for text in good for word in text.split()}
-    half, model = dictionaries(bad[::2], good[::2], plain), dictionaries(bad, good, plain)
+    rest = [[text for i, text in enumerate(texts) if i % 2] for texts in (bad, good)]
+    model = dictionaries(*rest, plain)
 
-    rows = [(text, label) for texts, label in ((bad, 1), (good, 0)) for text in texts[1::2]]
+    rows = [(text, label) for texts, label in ((bad, 1), (good, 0)) for text in texts[::2]]
     seen = np.zeros((len(rows), len(model.weights)))
     for i, (text, _) in enumerate(rows):
-        seen[i, half.windows(text.decode())] = 1
+        seen[i, model.windows(text.decode())] = 1
     labels = np.array([label for _, label in rows], float)
     if 0 < labels.sum() < len(labels):
         importance = np.where(labels == 1, toxic_share / labels.mean(), (1 - toxic_share) / (1 - labels.mean()))
@@ -115,7 +117,7 @@ def learn(toxic: list[str], ordinary: list[str], toxic_share: float) -> Toxicity
     return model
 
 
-def _logistic(seen: np.ndarray, labels: np.ndarray, importance: np.ndarray, penalty: float = 0.3) -> tuple[np.ndarray, float]:
+def _logistic(seen: np.ndarray, labels: np.ndarray, importance: np.ndarray, penalty: float = 0.1) -> tuple[np.ndarray, float]:
     """Ridge logistic regression by Newton steps; the constant is not penalised."""
     x = np.hstack([seen, np.ones((len(seen), 1))])
     ridge = np.diag([penalty] * seen.shape[1] + [1e-3])
