@@ -5,7 +5,7 @@
 Reads the ``train`` and ``test`` tables of the preparation job, fits logistic regression,
 random forest and boosted trees one at a time in that order, scores the test set once per
 model, writes ``comparison`` (metrics and parameters, best F1 first) and saves the best model
-under ``best`` with its feature order and a metadata record (name and hold-out metrics).
+under ``best`` with its scaler, feature order and a metadata record (name and hold-out metrics).
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cardsentry.jobs.tune import metadata_record, write_metadata
 from cardsentry.operators import metrics
 from cardsentry.operators import models as mdl
+from cardsentry.operators.features import RobustScalerModel
 from cardsentry.sources.schemas import FEATURES, SPLIT_SCHEMA
 from cardsentry.sources.storage import ensure_checkpoint_dir
 from cardsentry.sources.tables import read_checked
@@ -82,7 +83,10 @@ def run(spark: SparkSession, prepared_dir: str, out_dir: str) -> TrainResult:
     """Train on ``{prepared_dir}/train``, evaluate on ``{prepared_dir}/test``, write under ``out_dir``."""
     train = read_checked(spark, os.path.join(prepared_dir, "train"), SPLIT_SCHEMA, what="train split")
     test = read_checked(spark, os.path.join(prepared_dir, "test"), SPLIT_SCHEMA, what="test split")
-    return run_frames(spark, train, test, out_dir)
+    scaler = RobustScalerModel.load(spark, os.path.join(prepared_dir, "scaler"))
+    result = run_frames(spark, train, test, out_dir)
+    scaler.save(spark, os.path.join(result.model_dir, "scaler"))
+    return result
 
 
 def main(argv: list[str] | None = None) -> None:

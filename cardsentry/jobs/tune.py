@@ -13,12 +13,13 @@ import argparse
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.operators import metrics
 from cardsentry.operators import models as mdl
 from cardsentry.sources.schemas import SPLIT_SCHEMA
+from cardsentry.sources.storage import ensure_checkpoint_dir
 from cardsentry.sources.tables import read_checked
 
 MODEL = "model_name"
@@ -49,21 +50,33 @@ def metadata_record(comparison_row, feature_names, best_row=None) -> tuple:
 def write_metadata(spark: SparkSession, record: tuple, path: str) -> DataFrame:
     """Write the record as one JSON document (a single-line JSON file) and read it back."""
     spark.createDataFrame([record], METADATA_SCHEMA).coalesce(1).write.mode("overwrite").json(path)
+    return read_metadata(spark, path)
+
+
+def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(METADATA_SCHEMA).json(path)
 
 
-def tune_scored(spark: SparkSession, scored: DataFrame, out_dir: str, feature_names: list[str] | None = None) -> TuneResult:
-    """Pick the best model of ``scored`` (by rounded F1 at 0.5), sweep its thresholds and record it."""
-    comparison = metrics.model_comparison(scored, MODEL)
-    best_model = metrics.pick_best(comparison, MODEL).first()[MODEL]
+def tune_scored(spark: SparkSession, scored: DataFrame, out_dir: str, saved: Row | None = None) -> TuneResult:
+    """Sweep the thresholds of the best model and record the one with the highest F1.
+
+    ``saved`` is the metadata record of the only model in ``scored``; all but its threshold and tuned
+    metrics stays as it is. Without it, the best model of ``scored`` (by rounded F1 at 0.5) is taken.
+    """
+    if saved is None:
+        comparison = metrics.model_comparison(scored, MODEL)
+        best_model = metrics.pick_best(comparison, MODEL).first()[MODEL]
+        hold = comparison.filter(F.col(MODEL) == best_model).first()
+        names = [f.name for f in SPLIT_SCHEMA.fields if f.name not in ("txn_id", "synthetic", "Class")]
+    else:
+        best_model, names = saved[MODEL], saved["feature_names"]
+        hold = {MODEL: best_model, **saved["metrics"].asDict()}
     mine = scored.filter(F.col(MODEL) == best_model)
     sweep = metrics.threshold_sweep(mine, [MODEL])
     sweep_path = os.path.join(out_dir, "threshold_sweep")
     sweep.coalesce(1).write.mode("overwrite").parquet(sweep_path)
     sweep = spark.read.parquet(sweep_path)
     best = metrics.best_threshold(sweep, [MODEL]).first()
-    hold = comparison.filter(F.col(MODEL) == best_model).first()
-    names = feature_names or [f.name for f in SPLIT_SCHEMA.fields if f.name not in ("txn_id", "synthetic", "Class")]
     meta_path = os.path.join(out_dir, "metadata")
     metadata = write_metadata(spark, metadata_record(hold, names, best), meta_path).select(
         MODEL, "metrics", "best_threshold", "tuned_metrics"
@@ -77,10 +90,12 @@ def tune_scored(spark: SparkSession, scored: DataFrame, out_dir: str, feature_na
 
 def run(spark: SparkSession, model_dir: str, test_path: str) -> TuneResult:
     """Score the test set once with the saved model in ``model_dir`` and tune its threshold there."""
-    name, features, model = mdl.load(spark, model_dir)
+    name, _, model = mdl.load(spark, model_dir)
+    saved = read_metadata(spark, os.path.join(model_dir, "metadata")).first()
     test = read_checked(spark, test_path, SPLIT_SCHEMA, what="test split")
-    scored = mdl.predict(model, test).withColumn(MODEL, F.lit(name))
-    return tune_scored(spark, scored, model_dir, features)
+    ensure_checkpoint_dir(spark)
+    scored = mdl.predict(model, test).withColumn(MODEL, F.lit(name)).checkpoint()
+    return tune_scored(spark, scored, model_dir, saved)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -26,6 +26,9 @@ DEFAULT_CUTOFF = 0.5
 GRID_FIRST, GRID_LAST = 10, 89
 RISK_BANDS = ["LOW", "MEDIUM", "HIGH"]
 
+# Groups and labels whose score quantiles are gathered for one shared histogram.
+MANY_CLASSES = 2000
+
 
 def above_cutoff(p: str = "fraud_probability", cutoff: float = DEFAULT_CUTOFF) -> Column:
     """Evaluation rule for hard labels: flagged when ``p > cutoff`` (strictly)."""
@@ -108,7 +111,7 @@ def roc_auc_exact(scored: DataFrame, by: Sequence[str], label: str = "label", p:
     """
     dist = _distinct_scores(scored, by, label, p)
     n = dist.count()
-    edges = quantile_edges(dist, p, max(1, min(100_000, math.ceil(n / max(1, scores_per_bucket)))))
+    edges = quantile_edges(dist, p, max(1, math.ceil(n / max(1, scores_per_bucket))))
     bucketed = bucket_by_edges(dist, p, edges, "__b")
     run = running_sums(bucketed, by, "__b", [p], {"__below": F.col("__neg")}, inclusive=False)
     dec = "decimal(20,0)"
@@ -142,9 +145,9 @@ def approx_roc_auc(
     per_class = scored.groupBy(*by, label).agg(
         F.percentile_approx(F.col(p).cast("double"), probs, 10 * buckets_per_class).alias("__q")
     )
-    rows = per_class.limit(2001).collect()
-    if len(rows) > 2000:
-        raise ValueError("approx_roc_auc supports at most 1000 groups; use roc_auc_exact")
+    if per_class.count() > MANY_CLASSES:  # their edges together would outweigh the histogram's gain
+        return roc_auc_exact(scored, by, label, p)
+    rows = per_class.collect()
     edges = {float(v) for r in rows for v in (r["__q"] or []) if v is not None and math.isfinite(v)}
     bucketed = bucket_by_edges(scored, p, sorted(edges), "__b", singleton_edges=True)
     is_pos = F.col(label) == 1

@@ -107,7 +107,7 @@ def global_rank(df: DataFrame, key: str, out: str, rows_per_bucket: int = 1_000_
     The equivalent of ``row_number() over (order by key) - 1`` without a single-task window.
     """
     n = df.count() if n_rows is None else n_rows
-    n_buckets = max(1, min(100_000, math.ceil(n / max(1, rows_per_bucket))))
+    n_buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
     edges = quantile_edges(df, key, n_buckets)
     bucketed = bucket_by_edges(df, key, edges, "__rank_bucket")
     ranked = running_sums(

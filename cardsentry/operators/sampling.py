@@ -2,8 +2,8 @@
 
 The split orders each class by a seeded md5 of the row key. Because md5 is uniform, the first
 hex digits of the hash cut each class into equal buckets; the per-bucket counts (a small table)
-locate the one boundary bucket per class, and only that bucket's rows are ranked. The rows
-themselves are never shuffled, and no class is funnelled into one task.
+locate the one boundary bucket per class, and in it the last test row. That row's hash and key then
+tell test from train in a plain projection: no row is shuffled, and no class meets in one task.
 """
 
 from __future__ import annotations
@@ -70,7 +70,8 @@ def stratified_split(
     first ``test quota`` of them are test rows. ``rows_per_bucket`` sizes the hash buckets
     (about sqrt(n) rows when not given); it changes the work per task, never the result.
     """
-    staged = rows.withColumn("__h", split_hash(seed))
+    hashed = split_hash(seed)
+    staged = rows.select(label, KEY, hashed.alias("__h"))
     class_counts = {r[label]: r["n"] for r in staged.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = class_quotas(class_counts, test_size)
     digits = _prefix_digits(sum(class_counts.values()), rows_per_bucket)
@@ -87,30 +88,16 @@ def stratified_split(
         .groupBy(label)
         .agg(F.min(F.struct("__p", "__cum", "__n", "__q")).alias("__b"))
     )
-    boundary = F.broadcast(
-        first.select(
-            F.col(label).alias("__bl"),
-            F.col("__b.__p").alias("__bp"),
-            (F.col("__b.__q") - (F.col("__b.__cum") - F.col("__b.__n"))).alias("__need"),
-        )
-    )
-
-    marked = staged.join(boundary, staged[label] == boundary["__bl"], "left")
-    in_boundary = marked.filter(F.col("__p") == F.col("__bp"))
-    order = Window.partitionBy(label).orderBy("__h", KEY)
-    ranked = in_boundary.withColumn("__r", F.row_number().over(order)).select(
-        F.col(KEY).alias("__k"), (F.col("__r") <= F.col("__need")).alias("__is_test")
-    )
-    ranked = F.broadcast(ranked)
-    joined = marked.join(ranked, marked[KEY] == ranked["__k"], "left")
-    is_test = (
-        F.when(F.col("__bp").isNull(), F.lit(False))
-        .when(F.col("__p") < F.col("__bp"), F.lit(True))
-        .when(F.col("__p") > F.col("__bp"), F.lit(False))
-        .otherwise(F.col("__is_test"))
-    )
-    out = joined.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
-    return out.drop("__h", "__p", "__bl", "__bp", "__need", "__k", "__is_test")
+    is_test = F.lit(False)
+    for row in first.collect():
+        bucket = row["__b"]
+        need = bucket["__q"] - (bucket["__cum"] - bucket["__n"])
+        if need > 0:
+            inside = staged.filter((F.col(label) == row[label]) & (F.col("__p") == bucket["__p"]))
+            last = inside.select("__h", KEY).orderBy("__h", KEY).limit(need).agg(F.max(F.struct("__h", KEY)).alias("m")).first()["m"]
+            up_to = (hashed < last["__h"]) | ((hashed == last["__h"]) & (F.col(KEY) <= last[KEY]))
+            is_test = is_test | ((F.col(label) == row[label]) & up_to)
+    return rows.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
 
 
 def derive_row_ids(
@@ -129,7 +116,7 @@ def derive_row_ids(
     """
     content = content or list(RAW_RECORD)
     n = rows.count()
-    n_buckets = max(1, min(100_000, math.ceil(n / max(1, rows_per_bucket))))
+    n_buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
     edges = quantile_edges(rows, order_key, n_buckets)
     # -0.0 and 0.0 group together, so they must hash alike too.
     normal = {c: (F.col(c) + F.lit(0.0)) if dict(rows.dtypes)[c] in ("double", "float") else F.col(c) for c in content}

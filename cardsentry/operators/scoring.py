@@ -17,7 +17,6 @@ from cardsentry.operators.validation import validate_transactions
 from cardsentry.sources.schemas import COMPONENTS, KEY
 
 DEFAULT_THRESHOLD = 0.5
-MAX_ARTIFACTS = 10_000
 
 
 class ArtifactError(RuntimeError):
@@ -88,9 +87,7 @@ class LinearArtifact:
 
 def linear_artifacts(artifacts: DataFrame) -> list[LinearArtifact]:
     """Every artifact row with linear coefficients, in ``model_id`` order."""
-    rows = artifacts.filter(F.col("coefficients").isNotNull()).orderBy("model_id").limit(MAX_ARTIFACTS + 1).collect()
-    if len(rows) > MAX_ARTIFACTS:
-        raise ArtifactError(f"more than {MAX_ARTIFACTS} linear model versions")
+    rows = artifacts.filter(F.col("coefficients").isNotNull()).orderBy("model_id").collect()
     return [LinearArtifact.from_row(r) for r in rows]
 
 

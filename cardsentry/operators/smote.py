@@ -73,7 +73,7 @@ def _check_minority(m: int, k: int) -> None:
 
 def _rank_window_candidates(rows: DataFrame, m: int, k: int, block: int, key: str = KEY) -> DataFrame:
     """Pairs (query, candidate) of rows at most about ``2 * block`` apart in projection order."""
-    n_buckets = max(1, min(100_000, math.ceil(m / 50_000)))
+    n_buckets = max(1, math.ceil(m / 50_000))
     edges = quantile_edges(rows, "__u", n_buckets)
     ranked = running_sums(
         bucket_by_edges(rows, "__u", edges, "__ub"), [], "__ub", ["__u", key], {"__r": F.lit(1)},
@@ -124,7 +124,7 @@ def smote_neighbors(minority: DataFrame, k: int = K_NEIGHBORS, features: list[st
     bound = _top_k(first, k).groupBy(KEY).agg(F.max("distance").alias("__r"))
 
     # Pass 2: every row whose projection is within the radius, over quantile cells of the projection.
-    n_cells = max(1, min(100_000, math.ceil(m / 1_000)))
+    n_cells = max(1, math.ceil(m / 1_000))
     edges = quantile_edges(rows, "__u", n_cells)
     slack = 1e-9
     cells = bucket_by_edges(rows, "__u", edges, "__cell")
@@ -197,7 +197,7 @@ def synthesize(
     rows = _as_vector(minority, features)
     m = rows.count()
     # Ordinal of each minority row in key order, then pair number q = k * ordinal + rank - 1.
-    n_buckets = max(1, min(100_000, math.ceil(m / 1_000_000)))
+    n_buckets = max(1, math.ceil(m / 1_000_000))
     keys = rows.select(KEY)
     ordinals = running_sums(
         bucket_by_edges(keys, KEY, quantile_edges(keys, KEY, n_buckets), "__b"),

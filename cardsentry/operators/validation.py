@@ -30,8 +30,7 @@ NON_FINITE_TOKEN = r"([\[:,]\s*)(?:[+-]?Infinity|[+-]?INF|NaN)(?=\s*[,\]}])"
 # Stand-in for such a token: a number beyond the double range, which a strict parser reads as
 # infinite. Unlike a quoted marker it cannot break a string value the pattern happens to match.
 _NON_FINITE_STANDIN = "1e999"
-# A whole body that is one JSON object: the strict parser stops after the first value, so text
-# after the closing brace is caught here.
+# The look of a body that is an object rather than another JSON value.
 OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 
 
@@ -92,19 +91,24 @@ _FIELDS_AS_TEXT = ", ".join(f"`{f}` string" for f in REQUEST_FIELDS)
 
 
 def parse_request_body(body: Column) -> Column:
-    """The body parsed strictly as JSON, non-numeric number tokens read as infinite numbers.
+    """The body and its own digest parsed strictly as a JSON array of two.
+
+    The parser stops after the first value, so a body is parsed with something after it that it can't
+    hold itself: if the digest comes second, the body is one value. Non-numeric number tokens are
+    read as infinite numbers.
 
     Tokens such as ``NaN`` or ``Infinity`` make a body non-finite, not malformed; anything else
     a strict parser rejects (truncation, an empty body, repeated keys) stays NULL.
     """
     marked = F.regexp_replace(body, NON_FINITE_TOKEN, f"$1 {_NON_FINITE_STANDIN}")
-    return F.try_parse_json(marked)
+    return F.try_parse_json(F.concat(F.lit("["), marked, F.lit(',"'), F.md5(body), F.lit('"]')))
 
 
 def is_json_object(body: Column) -> Column:
     """True when the whole body is one well-formed JSON object."""
     strict = parse_request_body(body)
-    return F.coalesce(strict.isNotNull() & body.rlike(OBJECT_SHAPE), F.lit(False))
+    alone = F.try_variant_get(strict, "$[1]", "string") == F.md5(body)
+    return F.coalesce(alone & body.rlike(OBJECT_SHAPE), F.lit(False))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:

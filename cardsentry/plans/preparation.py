@@ -52,14 +52,14 @@ class Prepared:
 
 
 def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid rows with Hour and ``split``, materialised once."""
-    return materialize(sampling.stratified_split(valid_with_hour(spark, tables_dir)))
+    """Valid rows with Hour and ``split``."""
+    return sampling.stratified_split(valid_with_hour(spark, tables_dir))
 
 
 def prepare_frames(spark: SparkSession, raw: DataFrame) -> Prepared:
     """Run the preparation chain on raw transactions (validation included)."""
     valid = feat.hour_of_day(valid_transactions(raw))
-    split = materialize(sampling.stratified_split(valid))
+    split = sampling.stratified_split(valid)
     scaler = feat.fit_robust_scaler(split.filter(F.col("split") == "train"))
     scaled = materialize(scaler.transform(split).select(KEY, "split", *FEATURES, LABEL))
     train = scaled.filter(F.col("split") == "train")

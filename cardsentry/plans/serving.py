@@ -16,7 +16,7 @@ from cardsentry.operators import metrics
 from cardsentry.operators import validation as val
 from cardsentry.operators.scoring import active_artifact, decision_columns, linear_artifacts, score_transactions
 from cardsentry.operators.validation import valid_transactions
-from cardsentry.plans.preparation import raw_transactions
+from cardsentry.plans.preparation import materialize, raw_transactions
 from cardsentry.sources.schemas import COMPONENTS, KEY, LABEL
 from cardsentry.sources.storage import run_dir
 from cardsentry.sources.tables import read_requests, table_path
@@ -64,8 +64,8 @@ def evaluate_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
             for a in versions
         ]
     )
-    # One row per (transaction, version); the version count is bounded and checked.
-    long = valid.select(F.col(LABEL).alias("label"), F.inline(scores))
+    # One row per (transaction, version), written once because the metrics read it several times.
+    long = materialize(valid.select(F.col(LABEL).alias("label"), F.inline(scores)))
     counts = metrics.binary_metrics(long, ["model_id"], F.col("p") >= F.col("t"))
     auc = metrics.roc_auc(long, ["model_id"], "label", "p")
     info = spark.createDataFrame(
@@ -134,8 +134,8 @@ def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     out = run_dir(spark, "stream")
     result = run_available(
-        spark, tables_dir, os.path.join(out, "scores"), os.path.join(out, "rejected"), os.path.join(out, "checkpoints"),
-        artifacts_path=table_path(tables_dir, ARTIFACTS), source_glob=f"{REQUESTS}.parquet",
+        spark, table_path(tables_dir, REQUESTS), os.path.join(out, "scores"), os.path.join(out, "rejected"), os.path.join(out, "checkpoints"),
+        artifacts_path=table_path(tables_dir, ARTIFACTS),
     )
     return result
 

@@ -1,72 +1,56 @@
 """Model queries over a folder of tables: fit, score, compare and report.
 
-Fitting is the expensive step, so within one Spark application each model is fitted once per
-input folder and reused by the queries that need it (a fitted MLlib model is an immutable JVM
-object; the cache is keyed by application id, so a new session never sees a stale model).
+Each query prepares and fits on the rows that the tables hold when it is called.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.functions import r4, risk_level
+from cardsentry.jobs import prepare, score, tune
+from cardsentry.jobs import train as train_job
 from cardsentry.jobs.train import run_frames, score_test
 from cardsentry.operators import features as feat
 from cardsentry.operators import models as mdl
 from cardsentry.operators import sampling
-from cardsentry.plans.preparation import materialize, prepare_frames, raw_transactions, valid_with_hour
+from cardsentry.plans.preparation import TRANSACTIONS, materialize, prepare_frames, raw_transactions, valid_with_hour
 from cardsentry.sources.schemas import FEATURES, KEY, LABEL
 from cardsentry.sources.storage import run_dir
-
-_PREPARED: dict = {}
-_FITTED: dict = {}
-
-
-def _key(spark: SparkSession, tables_dir: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+from cardsentry.sources.tables import table_path
 
 
 def prepared_sets(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(train, test) rows of the preparation chain, materialised once per application."""
-    key = _key(spark, tables_dir)
-    if key not in _PREPARED:
-        out = materialize(prepare_frames(spark, raw_transactions(spark, tables_dir)).output)
-        train = out.filter(F.col("split") == "train").drop("split")
-        test = out.filter(F.col("split") == "test").drop("split")
-        _PREPARED[key] = (train, test, train.count())
-    train, test, _ = _PREPARED[key]
-    return train, test
+    """(train, test) rows of the preparation chain, materialised once for the query."""
+    out = materialize(prepare_frames(spark, raw_transactions(spark, tables_dir)).output)
+    return tuple(out.filter(F.col("split") == name).drop("split") for name in ("train", "test"))
 
 
 def _spec(name: str, n_train: int) -> mdl.ModelSpec:
     return {s.name: s for s in mdl.declared_models(n_train)}[name]
 
 
-def fitted_model(spark: SparkSession, tables_dir: str, name: str):
-    """The model ``name`` fitted on the balanced train rows, once per application and folder."""
-    train, _ = prepared_sets(spark, tables_dir)
-    key = _key(spark, tables_dir) + (name,)
-    if key not in _FITTED:
-        n_train = _PREPARED[_key(spark, tables_dir)][2]
-        _FITTED[key] = mdl.fit(_spec(name, n_train), mdl.training_frame(train))
-    return _FITTED[key]
+def _fitted(train: DataFrame, name: str) -> Model:
+    return mdl.fit(_spec(name, train.count()), mdl.training_frame(train))
 
 
 def _saved_and_reloaded(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Fit, save, reload and score the test rows with the reloaded model."""
-    _, test = prepared_sets(spark, tables_dir)
+    train, test = prepared_sets(spark, tables_dir)
     model_dir = os.path.join(run_dir(spark, f"model-{name}"), "model")
-    mdl.save(fitted_model(spark, tables_dir, name), model_dir, name, list(FEATURES))
+    mdl.save(_fitted(train, name), model_dir, name, list(FEATURES))
     _, _, reloaded = mdl.load(spark, model_dir)
     return mdl.predict(reloaded, test).select(KEY, "label", "fraud_probability")
 
 
 def fit_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights and intercept of the L2 logistic regression on the balanced train rows; saved."""
-    model = fitted_model(spark, tables_dir, "logistic_regression")
+    train, _ = prepared_sets(spark, tables_dir)
+    model = _fitted(train, "logistic_regression")
     mdl.save(model, os.path.join(run_dir(spark, "model-logistic_regression"), "model"), "logistic_regression")
     return mdl.logistic_coefficients(spark, model)
 
@@ -83,17 +67,26 @@ def fit_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict(spark: SparkSession, tables_dir: str, model_name: str = "logistic_regression") -> DataFrame:
     """``model_name, txn_id, fraud_probability, predicted`` (``p > 0.5``) for every test row."""
-    _, test = prepared_sets(spark, tables_dir)
-    scored = mdl.predict(fitted_model(spark, tables_dir, model_name), test)
+    train, test = prepared_sets(spark, tables_dir)
+    scored = mdl.predict(_fitted(train, model_name), test)
     return scored.select(F.lit(model_name).alias("model_name"), KEY, "fraud_probability", "predicted")
 
 
 def _train_job(spark: SparkSession, tables_dir: str):
-    train, test = prepared_sets(spark, tables_dir)
-    n_train = _PREPARED[_key(spark, tables_dir)][2]
-    specs = mdl.declared_models(n_train)
-    fitted = {s.name: fitted_model(spark, tables_dir, s.name) for s in specs}
-    return run_frames(spark, train, test, run_dir(spark, "train"), specs, fitted)
+    return run_frames(spark, *prepared_sets(spark, tables_dir), run_dir(spark, "train"))
+
+
+def train_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decisions on every raw transaction by the best model trained and tuned on them.
+
+    The preparation, training, tuning and scoring jobs run one after another, each from what the one
+    before it saved.
+    """
+    transactions, folder = table_path(tables_dir, TRANSACTIONS), run_dir(spark, "train-and-score")
+    prepared = prepare.run(spark, transactions, os.path.join(folder, "prepared"))
+    trained = train_job.run(spark, os.path.join(folder, "prepared"), os.path.join(folder, "models"))
+    tune.run(spark, trained.model_dir, prepared.paths["test"])
+    return score.run(spark, trained.model_dir, transactions, os.path.join(folder, "scored"))
 
 
 def train_models(spark: SparkSession, tables_dir: str) -> DataFrame:

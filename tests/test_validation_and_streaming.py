@@ -51,6 +51,11 @@ CASES = [
     (body().replace('"V5": 0.5', '"V5": 1e400'), {"not_finite"}),
     (body()[:-5], {"malformed"}),
     (body() + " trailing", {"malformed"}),
+    (body() + " trailing}", {"malformed"}),
+    (body() + body(), {"malformed"}),
+    (body() + "{}", {"malformed"}),
+    (body() + ", {}", {"malformed"}),
+    (body() + '], [{"V1": 1}', {"malformed"}),
     ("", {"malformed"}),
     (None, {"malformed"}),
     ("[1, 2]", {"malformed"}),
@@ -119,3 +124,18 @@ def test_stream_equals_batch_and_restarts_without_duplicates(spark):
     assert sorted(streamed.select(*cols).collect(), key=repr) == sorted(batch.collect(), key=repr)
     rejected = spark.read.parquet(paths[1])
     assert rejected.count() == batch.filter(~F.col("valid")).count()
+
+
+def test_stream_reads_a_file_and_a_folder_of_part_files(spark):
+    folder = tables("sf0.001")
+    requests = read_requests(spark, table_path(folder, "score_requests"))
+    work = tempfile.mkdtemp(prefix="stream-parts-")
+    parts = os.path.join(work, "score_requests.parquet")
+    requests.repartition(3).write.parquet(parts)
+    artifacts = table_path(folder, "model_artifacts")
+    batch = score_requests(val.validate_requests(requests), active_artifact(spark.read.parquet(artifacts)))
+    expected = sorted(batch.collect(), key=repr)
+    for name, source in (("file", table_path(folder, "score_requests")), ("folder", parts)):
+        paths = [os.path.join(work, name, p) for p in ("scores", "rejected", "checkpoints")]
+        streamed = run_available(spark, source, *paths, artifacts_path=artifacts)
+        assert sorted(streamed.select(*batch.columns).collect(), key=repr) == expected
