@@ -1,9 +1,9 @@
 """Exact search for the vectors with the highest inner products, by an impact-ordered index.
 
-The vectors of a shard are indexed by component: for each one, the vectors in order of their value.
-A query reads these postings score at a time, the largest contributions of all components first. What
-is still unread bounds every vector's score from above; reading stops once few vectors can still be
-among the best, which is a proof and no guess, and those few are scored exactly.
+The postings of a shard, its vectors' components, lie in segments by size, the largest first. A block
+of queries reads them score at a time. What is still unread bounds every score from above and below;
+reading stops once few vectors can still be among the best, which is a proof and no guess, and those
+few are scored exactly.
 """
 
 from __future__ import annotations
@@ -19,54 +19,43 @@ from cardsentry.sources.tables import table_path
 
 SHARD = 8192  # vectors in an index shard
 BLOCK = 1024  # queries that a task runs over a shard
-_LEVELS = (0.5, 0.35, 0.25, 0.17, 0.1, 0.05, 0.0)  # steps of impact, as shares of the largest contribution
+TOGETHER = 128  # queries that read the segments together
+SEGMENTS = 8  # each holds the components down to half the size of those before
 
 
 class ImpactIndex:
-    """Postings of one shard: per component, rows by descending value."""
+    """Postings of one shard in segments of falling impact."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self.ids, self.vectors = ids, vectors
-        self.rows = np.argsort(-vectors, axis=0, kind="stable").T.copy()
-        self.values = np.take_along_axis(vectors, self.rows.T, axis=0).T.copy()
-
-    def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best rows but the query's own; more where scores tie."""
-        others = self.ids != query_id
-        k = min(k, int(others.sum()))
-        if not k:
-            return self.ids[:0], self.ids[:0]
-        n = len(self.ids)
-        used = np.flatnonzero(query)
-        score, read = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        top = max((max(query[d] * self.values[d, 0], query[d] * self.values[d, -1]) for d in used), default=0)
-        done = np.zeros(len(query), np.int64)
-        least, possible = np.iinfo(np.int64).min, others
-        for level in _LEVELS:
-            floor = max(0, int(top * level))  # every contribution above it has been read after this step
-            for d in used:
-                q, values = int(query[d]), self.values[d]
-                if q > 0:
-                    end = int(np.searchsorted(-values, -(floor // q), side="left"))  # values above floor / q
-                    part = slice(done[d], end)
-                else:
-                    end = n - int(np.searchsorted(-values, floor // -q, side="right"))
-                    part = slice(n - end, n - done[d])
-                if end > done[d]:
-                    rows = self.rows[d, part]
-                    score[rows] += q * values[part]
-                    read[rows] += 1
-                    done[d] = end
-            highest = score + floor * (len(used) - read)
-            leading = np.argpartition(np.where(others, score, np.iinfo(np.int64).min), n - k)[n - k :]
-            least = max(least, int((self.vectors[leading] @ query).min()))
-            possible = others & (highest >= least)
-            if possible.sum() <= max(4 * k, n // 64):
+        size = np.abs(vectors)
+        top = int(size.max(initial=0))
+        self.rounding = top * vectors.shape[1] * 2.0**-52
+        self.segments, above = [], top
+        for floor in [top >> i for i in range(1, SEGMENTS)] + [0]:
+            self.segments.append((floor, np.where((size > floor) & (size <= above), vectors, 0).T.astype(float)))
+            above = floor
+
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query ids, ids and scores of each query's ``k`` best rows but its own, ties to smaller ids."""
+        k = min(k, len(self.ids))
+        own = query_ids[:, None] == self.ids
+        score, asked = np.where(own, -np.inf, 0.0), queries.astype(float)
+        reach = np.abs(asked).sum(axis=1, keepdims=True)
+        possible = ~own
+        for floor, segment in self.segments:
+            score += asked @ segment
+            unread = (floor + self.rounding) * reach  # no score changes by more from here on
+            least = np.partition(score, -k, axis=1)[:, -k, None] - unread
+            possible = (score + unread >= least) & ~own
+            if possible.sum() <= 4 * k * len(queries):
                 break
-        found = np.flatnonzero(possible)
-        exact = self.vectors[found] @ query
-        kept = exact >= np.partition(exact, len(exact) - k)[len(exact) - k]
-        return self.ids[found[kept]], exact[kept]
+        query, row = np.nonzero(possible)
+        exact = np.einsum("ij,ij->i", queries[query], self.vectors[row])
+        order = np.lexsort((self.ids[row], -exact, query))
+        query, row, exact = query[order], row[order], exact[order]
+        first = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return query_ids[query[first]], self.ids[row[first]], exact[first]
 
 
 def quantised(vector: Column, steps: int = 256) -> Column:
@@ -104,10 +93,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         found: list[tuple[np.ndarray, ...]] = []
         if candidates.num_rows and asked.num_rows:
             index = ImpactIndex(*matrix(candidates))
-            for query_id, query in zip(*matrix(asked)):
-                ids, scores = index.best(query_id, query, k)
-                first = np.lexsort((ids, -scores))[:k]
-                found.append((np.full(len(first), query_id), ids[first], scores[first]))
+            query_ids, queries = matrix(asked)
+            for at in range(0, len(queries), TOGETHER):
+                found.append(index.best(query_ids[at : at + TOGETHER], queries[at : at + TOGETHER], k))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
