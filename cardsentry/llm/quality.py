@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsentry.llm.filtering import keep_rows
 from cardsentry.sources.tables import table_path
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -114,19 +115,24 @@ def by_rejections_per_second(documents: DataFrame, rules: Sequence[Rule], sample
     return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -gain.get(i, 0))]
 
 
+def rejected_by(measured: Measured, rules: Sequence[Rule]) -> str | None:
+    """The first rule that rejects a text; later ones are not looked at."""
+    return next((name for name, rejects in rules if rejects(measured)), None)
+
+
 def judged(rules: Sequence[Rule], measures: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             figures: dict[str, list] = {name: [] for name in measures}
-            rejected_by = []
+            verdicts = []
             for text in batch.column("text").to_pylist():
                 measured = Measured(text)
-                rejected_by.append(next((name for name, rejects in rules if rejects(measured)), None))
+                verdicts.append(rejected_by(measured, rules))
                 for name in measures:
                     figures[name].append(getattr(measured, name))
             columns = {name: batch.column(name) for name in batch.schema.names if name != "text"}
             columns |= {name: pa.array(values, pa.int64()) for name, values in figures.items()}
-            yield pa.RecordBatch.from_pydict(columns | {"rejected_by": pa.array(rejected_by, pa.string())})
+            yield pa.RecordBatch.from_pydict(columns | {"rejected_by": pa.array(verdicts, pa.string())})
 
     return run
 
@@ -144,6 +150,12 @@ def judge_documents(documents: DataFrame, rules: Sequence[Rule] | None = None, m
     return documents.mapInArrow(judged(ordered, measures), columns)
 
 
+def keep_passing(documents: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """The rows of ``documents`` that no rule rejects, with all their columns."""
+    ordered = by_rejections_per_second(documents, rules or BASE_RULES + PROSE_RULES)
+    return keep_rows(documents, lambda text: rejected_by(Measured(text), ordered) is None)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are prose worth training on, and what do the basic measures say?"""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsentry.llm.filtering import keep_rows
 from cardsentry.llm.language_id import held_out
 from cardsentry.sources.tables import table_path
 
@@ -167,6 +168,12 @@ def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
 
+def keep_ordinary(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``documents`` that score below ``limit``, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # of fixed size
+    return keep_rows(documents, lambda text: shared.value.score(text) < limit)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are toxic? Labels of a fifth of the ids are kept from learning."""
     documents = spark.read.parquet(table_path(tables_dir, "documents"))

@@ -8,7 +8,6 @@ so that a lost executor costs one stage's tasks at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsentry.llm import near_duplicates, packing, quality, toxicity
 from cardsentry.llm.byte_bpe import tokenizer_file
@@ -16,25 +15,26 @@ from cardsentry.sources.storage import run_dir
 from cardsentry.sources.tables import table_path
 
 
-def _kept(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ids are among ``kept_ids``."""
-    return docs.join(kept_ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled ones among them, doesn't reject."""
     model = toxicity.fit(docs, spark.read.parquet(table_path(tables_dir, "labels")))
-    return _kept(docs, toxicity.score_documents(docs, model).where("score < 0.5"))
+    return toxicity.keep_ordinary(docs, model)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return _kept(docs, quality.judge_documents(docs).where("rejected_by is null"))
+    return quality.keep_passing(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    return _kept(docs, near_duplicates.near_duplicates(docs).where("doc_id = component_id"))
+    """The document with the smallest id of each group of near copies.
+
+    A repeated id stands for one document and stays once. Rows without an id can't be told apart, so
+    all of them stay.
+    """
+    copies = near_duplicates.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    kept = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -63,3 +63,16 @@ def test_pipeline_packs_each_kept_document_whole(spark):
     texts = {r.doc_id: r.text for r in spark.read.parquet(table_path(folder, "documents")).collect()}
     kept = [texts[i] for i in tokens]
     assert len(set(kept)) == len(kept) < len(texts) and all(len(t.split()) >= 50 for t in kept)
+
+
+def test_filters_keep_whole_rows_without_an_id_and_repeated_ones_once(spark):
+    folder = tables("sf0.001")
+    prose = [" ".join(f"w{i}{k} and" for i in range(60)) for k in range(3)]
+    rows = [(1, prose[0]), (1, prose[0]), (2, prose[0]), (3, prose[1]), (None, prose[2]), (4, None), (5, "too short")]
+    docs = documents(spark, rows)
+    good = corpus_pipeline.drop_low_quality(spark, docs, folder)
+    assert good.columns == docs.columns and Counter(r.doc_id for r in good.collect()) == Counter([1, 1, 2, 3, None])
+    unique = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert unique.columns == docs.columns and Counter(r.doc_id for r in unique.collect()) == Counter([1, 3, None, 4, 5])
+    ordinary = corpus_pipeline.drop_toxic(spark, docs, folder)
+    assert ordinary.columns == docs.columns and set(ordinary.collect()) <= set(docs.collect())
