@@ -104,8 +104,7 @@ class ByteBpe:
     @classmethod
     def from_ranks(cls, path: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
         """A vocabulary stored as base64 byte strings with their ranks, which are also the ids."""
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        ranks = stored_ranks(path)
         shown = {token: token.decode("latin-1").translate(byte_characters()) for token in ranks}
         merges = []
         for token, rank in sorted(ranks.items(), key=lambda item: item[1]):
@@ -148,6 +147,12 @@ class ByteBpe:
         return table
 
 
+def stored_ranks(path: str) -> dict[bytes, int]:
+    """The byte strings of a vocabulary stored with ranks."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 def merged(token: bytes, ranks: dict[bytes, int], below: int) -> list[bytes]:
     """Parts of ``token`` after all merges that rank before ``below``."""
     parts = [token[i : i + 1] for i in range(len(token))]
@@ -185,3 +190,15 @@ def load(path: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
 @lru_cache(maxsize=2)
 def split_rule(pattern: str = SPLIT_PATTERN) -> regex.Pattern:
     return regex.compile(pattern)
+
+
+@lru_cache(maxsize=2)
+def stored_bytes(path: str) -> list[bytes]:
+    """The bytes of every id of the vocabulary file at ``path``: all that decoding needs."""
+    if path.endswith(".json"):
+        return load(path).token_bytes()
+    ranks = stored_ranks(path)
+    table = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table

@@ -11,10 +11,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.byte_bpe import SPLIT_PATTERN, load, tokenizer_file
+from cardsentry.llm.byte_bpe import SPLIT_PATTERN, load, stored_bytes, tokenizer_file
 from cardsentry.sources.tables import table_path
 
 _BATCH = 1024  # documents whose ids are handed over at a time
@@ -50,15 +51,24 @@ def encoded(path: str, pattern: str, starts: bool) -> Step:
     return run
 
 
-def decoded(path: str, pattern: str) -> Step:
+def joined_bytes(ids: pa.ListArray, table: pa.BinaryArray) -> pa.BinaryArray:
+    """The bytes that each list of ids stands for, put together without a step in Python for each id."""
+    found = table.take(ids.flatten())  # holds the bytes of all lists, one after the other
+    borders = np.frombuffer(found.buffers()[1], np.int32, len(found) + 1, 4 * found.offset)
+    lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    offsets = borders[np.concatenate([[0], np.cumsum(lengths)])]
+    texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), found.buffers()[2]])
+    return pc.if_else(ids.is_valid(), texts, None) if ids.null_count else texts
+
+
+def decoded(path: str) -> Step:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = load(path, pattern).token_bytes()
+        table = pa.array(stored_bytes(path), pa.binary())
         for batch in batches:
             for at in range(0, batch.num_rows, _BATCH):
                 part = batch.slice(at, _BATCH)
                 ids = part.column("ids")
-                texts = [None if one is None else b"".join(map(table.__getitem__, one)) for one in ids.to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, joined_bytes(ids, table)], names=["doc_id", "ids", "decoded"])
 
     return run
 
@@ -76,13 +86,13 @@ def encode_documents(documents: DataFrame, path: str, pattern: str = SPLIT_PATTE
     return documents.select("doc_id", "text").mapInArrow(encoded(path, pattern, starts), columns)
 
 
-def decode_documents(encoded_documents: DataFrame, path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def decode_documents(encoded_documents: DataFrame, path: str) -> DataFrame:
     """The rows of ``encode_documents`` with the bytes that their ids stand for, in ``decoded``.
 
     Null ids decode to null, no ids to no bytes. Ids of a whole document decode to valid UTF-8; a
     slice may start or end inside a character (``byte_bpe.decode_slices`` puts those together).
     """
-    return encoded_documents.select("doc_id", "ids").mapInArrow(decoded(path, pattern), "doc_id long, ids array<int>, decoded binary")
+    return encoded_documents.select("doc_id", "ids").mapInArrow(decoded(path), "doc_id long, ids array<int>, decoded binary")
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
