@@ -79,16 +79,16 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(_mixed(shingles))
 
 
-@lru_cache(maxsize=1)
-def _functions() -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=4)
+def _functions(hashes: int) -> tuple[np.ndarray, np.ndarray]:
     draw = np.random.RandomState(7)
-    return draw.randint(0, 1 << 31, HASHES).astype(np.uint32) * np.uint32(2) + np.uint32(1), draw.randint(0, 1 << 32, HASHES, np.uint64).astype(np.uint32)
+    return draw.randint(0, 1 << 31, hashes).astype(np.uint32) * np.uint32(2) + np.uint32(1), draw.randint(0, 1 << 32, hashes, np.uint64).astype(np.uint32)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, hashes: int = HASHES) -> np.ndarray:
     """The lowest value of each hash function over a set."""
-    factor, shift = _functions()
-    lowest = np.full(HASHES, 0xFFFFFFFF, np.uint32)
+    factor, shift = _functions(hashes)
+    lowest = np.full(hashes, 0xFFFFFFFF, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(short), 1024):
         np.minimum(lowest, (short[at : at + 1024, None] * factor + shift).min(axis=0), out=lowest)
@@ -114,7 +114,7 @@ def least_agreeing(threshold: float) -> list[int]:
     return least
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _described(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     """Size and digest of every document's set, and the keys of its bands."""
     for batch in batches:
         for start in range(0, batch.num_rows, 1024):
@@ -124,7 +124,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 shingles = shingle_set(text)
                 sizes.append(len(shingles))
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-                keys = signature(shingles).reshape(-1, BAND) if len(shingles) else np.empty((0, BAND), np.uint32)
+                keys = signature(shingles, n_bands * BAND).reshape(-1, BAND) if len(shingles) else np.empty((0, BAND), np.uint32)
                 bands.append([xxhash.xxh3_64_intdigest(key.tobytes(), seed=i) - (1 << 63) for i, key in enumerate(keys)])
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
@@ -179,11 +179,11 @@ def links_between(ids: np.ndarray, sets: list[np.ndarray], part: np.ndarray, thr
     return links
 
 
-def near_duplicates(documents: DataFrame, threshold: int = 85) -> DataFrame:
+def near_duplicates(documents: DataFrame, threshold: int = 85, n_bands: int = HASHES // BAND) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``documents``.
 
     Two documents are linked if at least ``threshold`` percent of the shingles that either has are
-    common to both. ``component_id`` is the smallest ``doc_id`` that links lead to, itself included.
+    common to both; a lower threshold needs more bands to find as many of the pairs. ``component_id`` is the smallest ``doc_id`` that links lead to, itself included.
     A null text, or one without words, has no shingles and no links. Rows with a null ``doc_id`` get
     a null component; repeated ids stand for one document. Columns other than ``doc_id`` and
     ``text`` are ignored, and an empty table gives no rows.
@@ -191,7 +191,7 @@ def near_duplicates(documents: DataFrame, threshold: int = 85) -> DataFrame:
     spark = documents.sparkSession
     folder = run_dir(spark, "near-duplicates")
     documents = documents.select("doc_id", "text")
-    documents.mapInArrow(_described, "doc_id long, n_shingles long, digest binary, bands array<long>").write.parquet(f"{folder}/described")
+    documents.mapInArrow(lambda batches: _described(batches, n_bands), "doc_id long, n_shingles long, digest binary, bands array<long>").write.parquet(f"{folder}/described")
     described = spark.read.parquet(f"{folder}/described")
     described.where("digest is not null and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("first"), F.first("bands").alias("bands")

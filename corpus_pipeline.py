@@ -14,6 +14,9 @@ from cardsentry.llm.byte_bpe import tokenizer_file
 from cardsentry.sources.storage import run_dir
 from cardsentry.sources.tables import table_path
 
+NEAR_COPY = 80  # percent of the shingles of two documents that near copies have in common
+NEAR_COPY_BANDS = 48  # at exactly that similarity, all bands miss a pair with a chance of 15 in 100,000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled ones among them, doesn't reject."""
@@ -32,7 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     A repeated id stands for one document and stays once. Rows without an id can't be told apart, so
     all of them stay.
     """
-    copies = near_duplicates.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    found = near_duplicates.near_duplicates(docs, NEAR_COPY, NEAR_COPY_BANDS)
+    copies = found.where("doc_id != component_id").select("doc_id")
     kept = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 

@@ -76,3 +76,15 @@ def test_filters_keep_whole_rows_without_an_id_and_repeated_ones_once(spark):
     assert unique.columns == docs.columns and Counter(r.doc_id for r in unique.collect()) == Counter([1, 3, None, 4, 5])
     ordinary = corpus_pipeline.drop_toxic(spark, docs, folder)
     assert ordinary.columns == docs.columns and set(ordinary.collect()) <= set(docs.collect())
+
+
+def test_near_copies_from_four_fifths_on_are_dropped(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles
+    rows = []
+    for first, changed in ((10, [50, 51]), (20, [50, 60, 70])):  # 94 and 85 shingles stay: 88.7 % and 73.9 %
+        base = [f"{first}{w}" for w in words]
+        rows += [(first, " ".join(base)), (first + 1, " ".join("new" if i in changed else w for i, w in enumerate(base)))]
+    base = [f"30{w}" for w in words]
+    rows += [(30, " ".join(base)), (31, " ".join("new" if i in (50, 60) else w for i, w in enumerate(base)))]  # 90 stay: 81.8 %
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), tables("sf0.001"))
+    assert {r.doc_id for r in kept.collect()} == {10, 20, 21, 30}
