@@ -16,6 +16,7 @@ Three steps that can be checked apart:
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -26,11 +27,16 @@ from pyspark.sql import functions as F
 from cardsentry.functions import hash_int
 from cardsentry.operators.ordering import bucket_by_edges, quantile_edges, running_sums
 from cardsentry.sources.schemas import FEATURES, KEY, LABEL
+from cardsentry.sources.storage import run_dir
 
 K_NEIGHBORS = 5
 SEED = 42
 # Pair tables up to this many bytes are broadcast to the synthetic rows.
 BROADCAST_PAIR_BYTES = 64 * 1024 * 1024
+# The approximate search follows this many links for each neighbour asked for, and ends with the
+# round that changes no more than this share of them.
+LINKS_PER_NEIGHBOR = 3
+SETTLED = 0.01
 
 
 VEC = "__vec"
@@ -150,6 +156,27 @@ def smote_neighbors(minority: DataFrame, k: int = K_NEIGHBORS, features: list[st
     return _top_k(band, k)
 
 
+def _nearest(pairs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
+    """The ``width`` nearest candidates of each query, with their squared distances."""
+    cands = _attach(pairs.distinct(), rows).select("q_id", "c_id", _squared_distance("q_vec", "c_vec").alias("__d2"))
+    order = Window.partitionBy("q_id").orderBy("__d2", "c_id")
+    return cands.withColumn("__n", F.row_number().over(order)).filter(F.col("__n") <= F.lit(width)).drop("__n")
+
+
+def _neighbors_of_neighbors(near: DataFrame, width: int) -> DataFrame:
+    """Each row with its neighbours so far and with theirs.
+
+    Links count in both directions, but a row that is near to very many others leads back only to
+    the ``width`` nearest of them, so that no row has more than ``2 * width`` links.
+    """
+    order = Window.partitionBy("c_id").orderBy("__d2", "q_id")
+    back = near.withColumn("__n", F.row_number().over(order)).filter(F.col("__n") <= F.lit(width))
+    links = near.select("q_id", "c_id").union(back.select("c_id", "q_id")).distinct()
+    onward = links.select(F.col("q_id").alias("__via"), F.col("c_id").alias("__far"))
+    further = links.join(onward, F.col("c_id") == F.col("__via")).select("q_id", F.col("__far").alias("c_id"))
+    return links.union(further.filter(F.col("q_id") != F.col("c_id")))
+
+
 def approx_smote_neighbors(
     minority: DataFrame,
     k: int = K_NEIGHBORS,
@@ -159,20 +186,29 @@ def approx_smote_neighbors(
 ) -> DataFrame:
     """Approximate k nearest other minority rows, with exact distances for the rows it lists.
 
-    Candidates are rows close in rank along several principal directions; each row gets at least
-    k of them, and the k nearest candidates are kept. Linear in the minority size, for sets too
-    large even for the pruned exact search.
+    The first candidates are rows close in rank along several principal directions. Each round then
+    compares every row with its neighbours' neighbours, until hardly any list changes. A round's work
+    is linear in the minority size, for sets too large even for the pruned exact search.
     """
     features = features or list(FEATURES)
-    rows = _as_vector(minority, features)
+    spark = minority.sparkSession
+    folder = run_dir(spark, "approx-neighbors")
+    _as_vector(minority, features).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
     m = rows.count()
     _check_minority(m, k)
     pairs = None
     for direction in _principal_directions(minority, features, n_directions):
         cand = _rank_window_candidates(rows.withColumn("__u", _project(direction)), m, k, max(block, k + 1))
         pairs = cand if pairs is None else pairs.unionByName(cand)
-    cands = _attach(pairs.distinct(), rows).withColumn("__d2", _squared_distance("q_vec", "c_vec"))
-    return _top_k(cands, k)
+    width = LINKS_PER_NEIGHBOR * k
+    _nearest(pairs, rows, width).write.parquet(f"{folder}/0")
+    near = spark.read.parquet(f"{folder}/0")
+    for number in itertools.count(1):
+        _nearest(_neighbors_of_neighbors(near, width), rows, width).write.parquet(f"{folder}/{number}")
+        before, near = near, spark.read.parquet(f"{folder}/{number}")
+        if near.join(before, ["q_id", "c_id"], "left_anti").count() <= SETTLED * width * m:
+            return _top_k(near, k)
 
 
 def synthesize(

@@ -9,6 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.operators import smote
+from cardsentry.plans import preparation
+from cardsentry.sources.schemas import FEATURES
+from tests.conftest import tables
 
 FEATS = ["f1", "f2", "f3", "f4"]
 
@@ -56,6 +59,16 @@ def test_approx_neighbors_recall(spark):
     assert len(pairs & truth) / len(truth) >= 0.9
 
 
+def test_approx_neighbors_recall_on_thousands_of_rows(spark):
+    scaled = preparation.robust_scaler_transform(spark, tables("sf0.1")).orderBy("txn_id").limit(4000)
+    rows = [(r.txn_id, *(r[f] for f in FEATURES)) for r in scaled.collect()]
+    df = spark.createDataFrame(rows, "txn_id long, " + ", ".join(f"{f} double" for f in FEATURES))
+    truth = {(k, v) for k, vs in brute_neighbors(rows).items() for v in vs}
+    pairs = {(r.txn_id, r.neighbor_id) for r in smote.approx_smote_neighbors(df).collect()}
+    assert len(pairs) == len(truth) == 20_000
+    assert len(pairs & truth) >= 0.9 * len(truth)
+
+
 def test_too_few_minority_rows_is_an_error(spark):
     df, _ = minority_frame(spark, n=5, duplicates=False)
     with pytest.raises(ValueError, match="at least 6"):
