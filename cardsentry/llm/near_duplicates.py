@@ -8,6 +8,7 @@ agree so far, is too unlikely to reach the threshold. What is left is checked on
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +28,7 @@ BATCH = 32  # hashes that are compared before the next decision to go on
 MISS = 1e-5  # chance at which a pair may be dropped although it reaches the threshold
 TOGETHER = 2048  # texts of a family that are compared in one task
 _BLOCK = 1 << 20
+_SPACE = re.compile(rb"[ \t\n\v\f\r]")
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,19 +46,28 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def _long_word_hash(word: bytes) -> np.ndarray:
+    """The hash that ``word_hashes`` gives a word, summed block by block."""
+    up, down = _powers()
+    total = np.zeros(1, np.uint64)
+    for at in range(0, len(word), _BLOCK):
+        codes = np.frombuffer(word, np.uint8, min(_BLOCK, len(word) - at), at).astype(np.uint64) + np.uint64(1)
+        total += (codes * up[: len(codes)]).sum() * down[:1] * np.uint64(pow(int(up[0]), at, 1 << 64))
+    return _mixed(total + np.array([len(word)], np.uint64) * _MIX)
+
+
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of every word of a text, A-Z lower-cased; equal words have equal hashes."""
     data = text.encode().lower()
     found, at = [], 0
     while at < len(data):
-        end = at + _BLOCK
-        if end < len(data):  # cut after a word; one that is longer than a block is hashed by itself
-            while end < len(data) and data[end] not in b" \t\n\v\f\r":
-                end += 1
+        space = _SPACE.search(data, at + _BLOCK)  # cut after a word
+        end = space.start() if space else len(data)
         part, at = data[at:end], end
-        if len(part) > 2 * _BLOCK - 1:
-            found.append(np.array([xxhash.xxh3_64_intdigest(word) for word in part.split()], np.uint64))
-            continue
+        last = None
+        if len(part) > 2 * _BLOCK - 1:  # its last word is longer than a block
+            last = part.split()[-1]
+            part = part[: part.rindex(last)]
         codes = np.frombuffer(part, np.uint8)
         inside = np.concatenate([[False], (codes != 32) & ((codes < 9) | (codes > 13)), [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -64,6 +75,8 @@ def word_hashes(text: str) -> np.ndarray:
         up, down = _powers()
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * up[: len(codes)])])
         found.append(_mixed((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64) * _MIX))
+        if last is not None:
+            found.append(_long_word_hash(last))
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 

@@ -39,6 +39,17 @@ def _shingles(text: str | None) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_words_beside_a_very_long_one_keep_their_hashes():
+    short, long = [f"w{i}" for i in range(20)], "xY3" * 1_000_000
+    alone = near_duplicates.word_hashes(" ".join(short)).tolist()
+    for at in (0, 7, 20):
+        found = near_duplicates.word_hashes(" ".join([*short[:at], long, *short[at:]])).tolist()
+        assert found[:at] + found[at + 1 :] == alone
+    # The same word where it fits into one block with its neighbours, and where it doesn't.
+    word = "z" * (near_duplicates._BLOCK + 9)
+    assert near_duplicates.word_hashes(word)[0] == near_duplicates.word_hashes("a " * (near_duplicates._BLOCK // 2 - 5) + word)[-1]
+
+
 def test_near_duplicates_equal_all_pairs(spark, odd_rows, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TOGETHER", 8)  # so that families are compared in several parts
     draw = random.Random(5)
