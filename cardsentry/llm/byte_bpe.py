@@ -93,13 +93,16 @@ class ByteBpe:
             raise ValueError("only byte-level vocabularies without normaliser, added space, truncation and padding are supported")
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.in_texts = [] if tokenizer.encode_special_tokens else self.specials  # those that texts are searched for
         self._characters = byte_characters()
         self.start, self.later = _Ids(self, ""), _Ids(self, " ")
 
     @classmethod
-    def from_json(cls, path: str) -> ByteBpe:
-        """A vocabulary stored by the ``tokenizers`` library."""
-        return cls(Tokenizer.from_file(path))
+    def from_json(cls, path: str, plain: bool = False) -> ByteBpe:
+        """A vocabulary stored by the ``tokenizers`` library; ``plain`` takes special strings in texts for text."""
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = plain
+        return cls(tokenizer)
 
     @classmethod
     def from_ranks(cls, path: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
@@ -129,7 +132,7 @@ class ByteBpe:
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, as little-endian 32-bit integers."""
-        if any(s in text for s in self.specials):
+        if any(s in text for s in self.in_texts):
             return self.whole(text)
         found = []
         for block in blocks(text):
