@@ -3,8 +3,8 @@
 The scaler centres ``Amount`` and ``Hour`` on their train-set median and divides by the
 interquartile range, with linearly interpolated quantiles (numpy's default rule). MLlib's own
 ``RobustScaler`` does not centre by default, does not interpolate and maps a zero range to 0, so
-the fit is written here with ``percentile`` / ``percentile_approx`` and the transform is plain
-column arithmetic with the fitted numbers as literals.
+the fit picks the quartiles out of the ordered values and the transform is plain column arithmetic
+with the fitted numbers as literals.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.functions import hour_from_time
+from cardsentry.operators.ordering import exact_quantiles
 from cardsentry.sources.schemas import FEATURES, KEY, LABEL
 
 SCALED = ["Amount", "Hour"]
@@ -88,32 +89,25 @@ class RobustScalerModel:
         return cls(tuple(RobustScale(r["feature"], r["q25"], r["center"], r["q75"]) for r in rows))
 
 
-def _fit(df: DataFrame, features: list[str], quantile) -> RobustScalerModel:
-    aggs = [quantile(F.col(c).cast("double")).alias(c) for c in features]
-    row = df.agg(*aggs).first()
-    scales = []
-    for c in features:
-        q = row[c]
-        if q is None or any(v is None for v in q):
-            raise ValueError(f"cannot fit the scaler: no values for {c}")
-        scales.append(RobustScale(c, float(q[0]), float(q[1]), float(q[2])))
-    return RobustScalerModel(tuple(scales))
+def _fitted(quartiles: dict[str, list[float] | None]) -> RobustScalerModel:
+    missing = [c for c, q in quartiles.items() if q is None or None in q]
+    if missing:
+        raise ValueError(f"cannot fit the scaler: no values for {', '.join(missing)}")
+    return RobustScalerModel(tuple(RobustScale(c, *map(float, q)) for c, q in quartiles.items()))
 
 
 def fit_robust_scaler(train: DataFrame, features: list[str] | None = None) -> RobustScalerModel:
-    """Exact interpolated quartiles of each feature over the train rows (NaN ignored).
+    """Exact interpolated quartiles of each feature over the train rows (NULL and NaN ignored).
 
-    ``percentile`` keeps one counter per distinct value, which suits hours and amounts in cents;
-    use ``fit_approx_robust_scaler`` for continuous columns at very large scale.
+    Columns with a great many distinct values are put in order over all tasks.
     """
-    cols = features or SCALED
-    return _fit(train.select(*cols), cols, lambda c: F.percentile(F.when(~F.isnan(c), c), QUANTILES))
+    return _fitted(exact_quantiles(train, features or SCALED, QUANTILES))
 
 
 def fit_approx_robust_scaler(train: DataFrame, features: list[str] | None = None, rank_error: float = 0.0002) -> RobustScalerModel:
     """Quartiles within ``rank_error`` in rank (Greenwald-Khanna sketch), bounded memory per task."""
     cols = features or SCALED
     accuracy = int(round(1.0 / rank_error))
-    return _fit(
-        train.select(*cols), cols, lambda c: F.percentile_approx(F.when(~F.isnan(c), c), QUANTILES, accuracy)
-    )
+    value = lambda c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
+    row = train.agg(*[F.percentile_approx(value(c), QUANTILES, accuracy).alias(c) for c in cols]).first()
+    return _fitted({c: row[c] for c in cols})

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions import r4, ratio
-from cardsentry.operators.ordering import bucket_by_edges, quantile_edges, running_sums
+from cardsentry.operators.ordering import bucket_by_edges, range_buckets, running_sums
 from cardsentry.sources.schemas import DECLARED_MODELS
 
 DEFAULT_CUTOFF = 0.5
@@ -103,16 +103,13 @@ def _auc_from_parts(parts: DataFrame, by: Sequence[str], twice_wins: Column) ->
     return agg.select(*by, auc.alias("roc_auc"))
 
 
-def roc_auc_exact(scored: DataFrame, by: Sequence[str], label: str = "label", p: str = "fraud_probability", scores_per_bucket: int = 200_000) -> DataFrame:
+def roc_auc_exact(scored: DataFrame, by: Sequence[str], label: str = "label", p: str = "fraud_probability") -> DataFrame:
     """Unrounded ROC AUC per group: share of (positive, negative) pairs ranked right, ties half.
 
     Over distinct scores in ascending order, ``AUC = sum(pos * (neg_below + neg / 2)) / (P N)``.
     Counts are multiplied as decimals, so the sum is exact at any table size.
     """
-    dist = _distinct_scores(scored, by, label, p)
-    n = dist.count()
-    edges = quantile_edges(dist, p, max(1, math.ceil(n / max(1, scores_per_bucket))))
-    bucketed = bucket_by_edges(dist, p, edges, "__b")
+    bucketed = range_buckets(_distinct_scores(scored, by, label, p), [*by, p], "__b")
     run = running_sums(bucketed, by, "__b", [p], {"__below": F.col("__neg")}, inclusive=False)
     dec = "decimal(20,0)"
     twice = F.col("__pos").cast(dec) * (F.lit(2).cast(dec) * F.col("__below").cast(dec) + F.col("__neg").cast(dec))

@@ -17,6 +17,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.sources.storage import ensure_checkpoint_dir
+
 _INF = float("inf")
 
 
@@ -101,16 +103,58 @@ def running_sums(
     return out.drop(*[f"__v_{n}" for n in values], *[f"__o_{n}" for n in values])
 
 
-def global_rank(df: DataFrame, key: str, out: str, rows_per_bucket: int = 1_000_000, n_rows: int | None = None) -> DataFrame:
-    """Add ``out``, the 0-based position of each row in ascending order of the unique ``key``.
+def range_buckets(df: DataFrame, keys: Sequence[str], out: str, n_ranges: int | None = None) -> DataFrame:
+    """Add ``out``, the number of the range of ``keys`` that a row lies in; ranges ascend with the keys.
 
-    The equivalent of ``row_number() over (order by key) - 1`` without a single-task window.
+    Spark takes the borders from a small sample of every partition. The rows are written once to the
+    checkpoint folder, so that all later steps see the same ranges. Rows with equal keys share a range;
+    count them together first, or end ``keys`` with a unique column. Without ``n_ranges`` the ranges
+    follow from the size of the data.
     """
-    n = df.count() if n_rows is None else n_rows
-    n_buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    edges = quantile_edges(df, key, n_buckets)
-    bucketed = bucket_by_edges(df, key, edges, "__rank_bucket")
-    ranked = running_sums(
-        bucketed, [], "__rank_bucket", [key], {out: F.lit(1)}, inclusive=False, small_offsets=True
-    )
-    return ranked.drop("__rank_bucket")
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n_ranges, *keys) if n_ranges else df.repartitionByRange(*keys)
+    return ranged.withColumn(out, F.spark_partition_id()).checkpoint()
+
+
+def value_positions(counts: DataFrame, bucket: str, positions: dict[str, list[int]]) -> dict[str, dict[int, float]]:
+    """The values at 0-based ``positions`` of each feature's ascending values.
+
+    ``counts`` has ``feature``, ``value`` and ``count``, the number of times that the value occurs, in
+    ascending ranges ``bucket``. Sums of whole ranges tell which of them hold the positions; only the values of
+    those are put in order.
+    """
+    wanted, found = [], {feature: {} for feature in positions}
+    before: dict[str, int] = {}
+    for row in counts.groupBy("feature", bucket).agg(F.sum("count").alias("n")).orderBy("feature", bucket).collect():
+        start = before.get(row["feature"], 0)
+        before[row["feature"]] = start + row["n"]
+        inside = [p for p in positions.get(row["feature"], ()) if start <= p < start + row["n"]]
+        wanted += [(row["feature"], row[bucket], start, p) for p in inside]
+    if wanted:
+        places = counts.sparkSession.createDataFrame(wanted, f"feature string, {bucket} int, start long, position long")
+        ranges = counts.join(F.broadcast(places.select("feature", bucket, "start").distinct()), ["feature", bucket])
+        upto = Window.partitionBy("feature", bucket).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranges = ranges.withColumn("end", F.col("start") + F.sum("count").over(upto)).drop("start")
+        at = (F.col("position") < F.col("end")) & (F.col("position") >= F.col("end") - F.col("count"))
+        for row in ranges.join(F.broadcast(places.drop("start")), ["feature", bucket]).where(at).collect():
+            found[row["feature"]][row["position"]] = row["value"]
+    return found
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, list[float] | None]:
+    """Linearly interpolated quantiles of each column, None for one without values; NULL and NaN don't count.
+
+    Equal values are counted before they are put in order, and no task holds all distinct values.
+    """
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])).alias("v"))
+    counts = values.select("v.*").where("value is not null and not isnan(value)").groupBy("feature", "value").count()
+    counts = range_buckets(counts, ["feature", "value"], "range")
+    sizes = {row["feature"]: row["n"] for row in counts.groupBy("feature").agg(F.sum("count").alias("n")).collect()}
+    places = {c: [(math.floor(p * (n - 1)), p * (n - 1)) for p in probabilities] for c, n in sizes.items()}
+    positions = {c: sorted({p for low, at in pairs for p in (low, math.ceil(at))}) for c, pairs in places.items()}
+    found = value_positions(counts, "range", positions)
+    between = lambda low, high, share: low if low == high else low + (high - low) * share
+    return {
+        c: [between(found[c][low], found[c][math.ceil(at)], at - low) for low, at in places[c]] if c in places else None
+        for c in columns
+    }

@@ -2,12 +2,8 @@
 
 Three steps that can be checked apart:
 
-* ``smote_neighbors``: the k nearest other minority rows of each minority row. An exact search
-  that never forms all pairs: rows are projected on their first principal direction, whose gaps
-  never exceed true distances. A first pass over rank-adjacent rows gives every row a radius
-  that surely holds k others; the exact pass then joins each row only with the rows whose
-  projection lies within that radius (a band join on quantile cells of the projection), and a
-  per-row top-k keeps the k nearest by (squared distance, neighbour id).
+* ``smote_neighbors``: the k nearest other minority rows of each minority row, by (squared distance,
+  neighbour id). An exact search over blocks of rows (``neighbors``) that measures few of the distances.
 * ``smote_synthesize``: row ``i`` takes pair ``h('pair', i) mod (k m)`` and a gap
   ``u = h('gap', i) / 2^32`` shared by all features, with ``h`` a seeded md5 draw, so output is
   the same under any partitioning and on any retry.
@@ -25,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions import hash_int
-from cardsentry.operators.ordering import bucket_by_edges, quantile_edges, running_sums
+from cardsentry.operators.neighbors import BLOCK, exact_neighbors
+from cardsentry.operators.ordering import bucket_by_edges, quantile_edges, range_buckets, running_sums
 from cardsentry.sources.schemas import FEATURES, KEY, LABEL
 from cardsentry.sources.storage import run_dir
 
@@ -111,49 +108,24 @@ def _top_k(cands: DataFrame, k: int) -> DataFrame:
     )
 
 
-def smote_neighbors(minority: DataFrame, k: int = K_NEIGHBORS, features: list[str] | None = None, block: int = 8) -> DataFrame:
+def smote_neighbors(minority: DataFrame, k: int = K_NEIGHBORS, features: list[str] | None = None, block: int = BLOCK) -> DataFrame:
     """Exact k nearest other minority rows: ``txn_id, rank, neighbor_id, distance``.
 
     Euclidean distance over ``features``; self is excluded by key, so identical rows are
-    neighbours at distance 0. Ties in distance go to the lower neighbour id.
+    neighbours at distance 0. Ties in distance go to the lower neighbour id. About ``block`` rows are
+    compared with as many others at a time.
     """
     features = features or list(FEATURES)
     rows = _as_vector(minority, features)
     m = rows.count()
     _check_minority(m, k)
-    direction = _principal_directions(minority, features, 1)[0]
-    rows = rows.withColumn("__u", _project(direction))
-
-    # Pass 1: an upper bound on each row's k-th neighbour distance from rank-adjacent rows.
-    first = _attach(_rank_window_candidates(rows, m, k, max(block, k + 1)), rows)
-    first = first.withColumn("__d2", _squared_distance("q_vec", "c_vec"))
-    bound = _top_k(first, k).groupBy(KEY).agg(F.max("distance").alias("__r"))
-
-    # Pass 2: every row whose projection is within the radius, over quantile cells of the projection.
-    n_cells = max(1, math.ceil(m / 1_000))
-    edges = quantile_edges(rows, "__u", n_cells)
-    slack = 1e-9
-    cells = bucket_by_edges(rows, "__u", edges, "__cell")
-    radius = F.col("__r") * F.lit(1.0 + slack) + F.lit(slack)
-    queries = cells.join(bound.select(F.col(KEY).alias("__qk"), "__r"), F.col(KEY) == F.col("__qk")).drop("__qk")
-    queries = queries.withColumn("__lo", F.col("__u") - radius).withColumn("__hi", F.col("__u") + radius)
-    queries = bucket_by_edges(queries, "__lo", edges, "__clo")
-    queries = bucket_by_edges(queries, "__hi", edges, "__chi")
-    q = queries.select(
-        F.col(KEY).alias("q_id"),
-        F.col("__u").alias("q_u"),
-        radius.alias("q_r"),
-        F.col(VEC).alias("q_vec"),
-        F.explode(F.sequence("__clo", "__chi")).alias("__cell"),
-    )
-    c = cells.select(F.col(KEY).alias("c_id"), F.col("__u").alias("c_u"), F.col(VEC).alias("c_vec"), "__cell")
-    band = (
-        q.join(c, "__cell")
-        .filter((F.col("q_id") != F.col("c_id")) & (F.abs(F.col("q_u") - F.col("c_u")) <= F.col("q_r")))
-        .withColumn("__d2", _squared_distance("q_vec", "c_vec"))
-        .filter(F.col("__d2") <= F.col("q_r") * F.col("q_r"))
-    )
-    return _top_k(band, k)
+    if m <= block:
+        rows = rows.withColumns({"along": F.lit(0.0), "block": F.lit(0)})
+    else:
+        along = _project(_principal_directions(minority, features, 1)[0])
+        rows = range_buckets(rows.withColumn("along", along), ["along", KEY], "block", math.ceil(m / block))
+    found = exact_neighbors(rows.withColumnsRenamed({KEY: "id", VEC: "vector"}), k)
+    return _top_k(found.withColumnRenamed("squared", "__d2"), k)
 
 
 def _nearest(pairs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
@@ -233,10 +205,8 @@ def synthesize(
     rows = _as_vector(minority, features)
     m = rows.count()
     # Ordinal of each minority row in key order, then pair number q = k * ordinal + rank - 1.
-    n_buckets = max(1, math.ceil(m / 1_000_000))
-    keys = rows.select(KEY)
     ordinals = running_sums(
-        bucket_by_edges(keys, KEY, quantile_edges(keys, KEY, n_buckets), "__b"),
+        range_buckets(rows.select(KEY), [KEY], "__b"),
         [], "__b", [KEY], {"__ord": F.lit(1)}, inclusive=False, small_offsets=True,
     ).select(F.col(KEY).alias("__x"), "__ord")
     x = rows.select(F.col(KEY).alias("__x"), F.col(VEC).alias("__xv"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 import hashlib
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardsentry.operators.ordering import bucket_by_edges, global_rank, quantile_edges, running_sums
+from cardsentry.operators.ordering import bucket_by_edges, exact_quantiles, quantile_edges, range_buckets, running_sums, value_positions
 from cardsentry.operators.sampling import class_quotas, derive_row_ids, stratified_split
 
 
@@ -25,10 +26,22 @@ def test_running_sums_match_a_plain_window_with_a_hot_group(spark):
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
 
 
-def test_global_rank_is_a_dense_zero_based_order(spark):
-    df = spark.createDataFrame([(k,) for k in [50, 3, 999, -4, 17, 8, 1000000]], "k long")
-    got = {r.k: r.pos for r in global_rank(df, "k", "pos", rows_per_bucket=2).collect()}
-    assert [got[k] for k in sorted(got)] == list(range(7))
+def test_quantiles_equal_numpy(spark):
+    draw = np.random.default_rng(1)
+    columns = {"a": draw.normal(size=901), "b": draw.integers(0, 3, 901).astype(float), "c": np.full(901, 7.5)}
+    rows = [tuple(map(float, row)) for row in zip(*columns.values())] + [(None, math.nan, None)]
+    df = spark.createDataFrame([(*row, None) for row in rows], "a double, b double, c double, none double")
+    probabilities = [0, 0.25, 0.5, 0.75, 0.9, 1]
+    got = exact_quantiles(df.repartition(4), [*columns, "none"], probabilities)
+    assert got.pop("none") is None
+    assert {c: pytest.approx(q, abs=1e-12) for c, q in got.items()} == {c: np.quantile(v, probabilities).tolist() for c, v in columns.items()}
+
+
+def test_positions_are_found_over_many_ranges(spark):
+    counts = spark.createDataFrame([("x", float(v), v % 4 + 1) for v in range(500)], "feature string, value double, count long")
+    every = [float(v) for v in range(500) for _ in range(v % 4 + 1)]
+    wanted = [0, 1, 77, 640, len(every) - 1]
+    assert value_positions(range_buckets(counts, ["feature", "value"], "r", 40), "r", {"x": wanted}) == {"x": {p: every[p] for p in wanted}}
 
 
 def test_class_quotas_follow_the_largest_remainder_rule():

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.operators import smote
+from cardsentry.operators.neighbors import nearest_in_block
 from cardsentry.plans import preparation
 from cardsentry.sources.schemas import FEATURES
 from tests.conftest import tables
@@ -32,8 +33,8 @@ def brute_neighbors(rows, k=5):
     out = {}
     for i, me in enumerate(ids):
         d2 = ((x - x[i]) ** 2).sum(axis=1)
-        order = sorted((d2[j], ids[j]) for j in range(len(ids)) if ids[j] != me)[:k]
-        out[int(me)] = [int(j) for _, j in order]
+        order = np.lexsort((ids, d2))
+        out[int(me)] = ids[order[ids[order] != me][:k]].tolist()
     return out
 
 
@@ -49,6 +50,30 @@ def test_exact_neighbors_match_brute_force(spark):
     assert d[(112, 115)] == 0.0
 
 
+def scaled_rows(spark, n):
+    scaled = preparation.robust_scaler_transform(spark, tables("sf0.1")).orderBy("txn_id").limit(n)
+    return [(r.txn_id, *(r[f] for f in FEATURES)) for r in scaled.collect()]
+
+
+def test_exact_neighbors_measure_few_distances(spark):
+    rows = scaled_rows(spark, 4000)
+    ids, x = np.array([r[0] for r in rows]), np.array([r[1:] for r in rows])
+    q, c, _, measured = nearest_in_block(ids, x, ids, x, 5, np.full(len(ids), np.inf))
+    assert measured <= 0.05 * len(ids) ** 2
+    want = brute_neighbors(rows)
+    assert dict(zip(q[::5].tolist(), c.reshape(-1, 5).tolist())) == want
+    # The same over several blocks.
+    df = spark.createDataFrame(rows, "txn_id long, " + ", ".join(f"{f} double" for f in FEATURES))
+    got = smote.smote_neighbors(df, block=1000).orderBy("txn_id", "rank").collect()
+    assert [r.neighbor_id for r in got] == [j for i in sorted(want) for j in want[i]]
+
+
+def test_exact_neighbors_over_blocks_smaller_than_the_list(spark):
+    df, rows = minority_frame(spark)
+    got = smote.smote_neighbors(df, features=FEATS, block=4).orderBy("txn_id", "rank").collect()
+    assert [(r.txn_id, r.neighbor_id) for r in got] == [(i, j) for i, near in sorted(brute_neighbors(rows).items()) for j in near]
+
+
 def test_approx_neighbors_recall(spark):
     df, rows = minority_frame(spark, n=300, seed=3)
     want = brute_neighbors(rows)
@@ -60,8 +85,7 @@ def test_approx_neighbors_recall(spark):
 
 
 def test_approx_neighbors_recall_on_thousands_of_rows(spark):
-    scaled = preparation.robust_scaler_transform(spark, tables("sf0.1")).orderBy("txn_id").limit(4000)
-    rows = [(r.txn_id, *(r[f] for f in FEATURES)) for r in scaled.collect()]
+    rows = scaled_rows(spark, 4000)
     df = spark.createDataFrame(rows, "txn_id long, " + ", ".join(f"{f} double" for f in FEATURES))
     truth = {(k, v) for k, vs in brute_neighbors(rows).items() for v in vs}
     pairs = {(r.txn_id, r.neighbor_id) for r in smote.approx_smote_neighbors(df).collect()}
