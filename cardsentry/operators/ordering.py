@@ -116,6 +116,27 @@ def range_buckets(df: DataFrame, keys: Sequence[str], out: str, n_ranges: int |
     return ranged.withColumn(out, F.spark_partition_id()).checkpoint()
 
 
+def group_totals(df: DataFrame, by: Sequence[str], bucket: str, values: dict[str, Column]) -> DataFrame:
+    """Add the sum of each of ``values`` over the row's group; a group's rows meet one ``bucket`` at a time."""
+    parts = df.groupBy(*by, bucket).agg(*[F.sum(c).alias(n) for n, c in values.items()])
+    whole = Window.partitionBy(*by)
+    totals = parts.select(*by, bucket, *[F.sum(n).over(whole).alias(n) for n in values])
+    return df.join(totals, [*by, bucket])
+
+
+def largest_before(df: DataFrame, bucket: str, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``, the largest ``value`` of all rows before this one in ascending ``order``; NULL for the first.
+
+    ``order`` is unique and ``bucket`` holds ranges of it.
+    """
+    ranges = df.groupBy(bucket).agg(F.max(value).alias("largest")).orderBy(bucket)
+    upto = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)  # over one row for each range
+    earlier = ranges.select(F.col(bucket).alias("__range"), F.max("largest").over(upto).alias("__earlier"))
+    inside = Window.partitionBy(bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = df.join(F.broadcast(earlier), F.col(bucket) == F.col("__range"))
+    return joined.withColumn(out, F.greatest("__earlier", F.max(value).over(inside))).drop("__range", "__earlier")
+
+
 def value_positions(counts: DataFrame, bucket: str, positions: dict[str, list[int]]) -> dict[str, dict[int, float]]:
     """The values at 0-based ``positions`` of each feature's ascending values.
 

@@ -9,12 +9,13 @@ tell test from train in a plain projection: no row is shuffled, and no class mee
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.operators.ordering import bucket_by_edges, quantile_edges, running_sums
+from cardsentry.operators.ordering import group_totals, range_buckets, running_sums
 from cardsentry.sources.schemas import KEY, LABEL, RAW_RECORD
 
 TEST_SIZE = 0.2
@@ -100,36 +101,68 @@ def stratified_split(
     return rows.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
 
 
+def content_digest(df: DataFrame, content: Sequence[str], signed_zeros: bool = False) -> Column:
+    """One value for each content: NULL equals NULL and NaN NaN, and -0.0 equals 0.0 unless ``signed_zeros``."""
+    kinds = dict(df.dtypes)
+    plain = [F.col(c) if signed_zeros or kinds[c] not in ("double", "float") else F.col(c) + F.lit(0.0) for c in content]
+    filled = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in content])
+    return F.unhex(F.sha2(F.concat_ws(",", filled, *[value.cast("string") for value in plain]), 256))
+
+
+def with_distinct_keys(rows: DataFrame, identity: Sequence[str], bits: int = 63) -> DataFrame:
+    """Add ``row_key``, a hash of the ``identity`` columns that no two rows share.
+
+    Where different rows draw the same key, one keeps it and the others draw again, in an order that
+    depends on nothing but their identities.
+    """
+    draw = F.xxhash64(*identity, "__turn").bitwiseAND(F.lit((1 << bits) - 1))
+    keyed = rows.withColumn("__turn", F.lit(0)).withColumn("row_key", draw)
+    own = F.struct("__turn", *identity)
+    while True:
+        shared = keyed.groupBy("row_key").agg(F.count("*").alias("__n"), F.min(own).alias("__first")).where("__n > 1").drop("__n")
+        if shared.isEmpty():
+            return keyed.drop("__turn")
+        again = F.coalesce(F.col("__first") != own, F.lit(False))
+        keyed = keyed.join(shared, "row_key", "left").withColumn("__turn", F.col("__turn") + again.cast("int"))
+        keyed = keyed.withColumn("row_key", draw).drop("__first").checkpoint()
+
+
 def derive_row_ids(
     rows: DataFrame,
-    content: list[str] | None = None,
+    content: Sequence[str] | None = None,
     order_key: str = KEY,
-    rows_per_bucket: int = 1_000_000,
+    keep: Sequence[str] | None = None,
+    signed_zeros: bool = False,
+    bits: int = 63,
 ) -> DataFrame:
-    """Add ``copies``, ``dup_ordinal`` and ``row_key`` to rows of a keyless file.
+    """The ``keep`` columns (by default all) with ``copies``, ``dup_ordinal`` and ``row_key``, for rows of a keyless file.
 
-    ``copies`` counts rows with the same content (NULL equal to NULL, NaN equal to NaN) and
+    ``copies`` counts rows with the same content (see ``content_digest``) and
     ``dup_ordinal`` is the 0-based position of a row among them in ``order_key`` (file) order.
-    ``row_key`` is a non-negative 63-bit hash of the content and the ordinal, so it is stable
-    under any partitioning or re-read. A group of copies is spread over ``order_key`` buckets,
-    so even a group holding a third of all rows is ranked in bounded tasks.
+    ``row_key`` is a non-negative number of ``bits`` bits that no two rows share, made from the content and the
+    ordinal, so it is stable under any partitioning or re-read. Only the digest and the kept columns are
+    shuffled, and a group of copies is spread over ranges of ``order_key``, so even a group holding a
+    third of all rows is numbered in bounded tasks.
     """
-    content = content or list(RAW_RECORD)
-    n = rows.count()
-    n_buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    edges = quantile_edges(rows, order_key, n_buckets)
-    # -0.0 and 0.0 group together, so they must hash alike too.
-    normal = {c: (F.col(c) + F.lit(0.0)) if dict(rows.dtypes)[c] in ("double", "float") else F.col(c) for c in content}
-    staged = bucket_by_edges(rows, order_key, edges, "__bucket")
-    ranked = running_sums(
-        staged, content, "__bucket", [order_key], {"__pos": F.lit(1)}, inclusive=True, with_totals=True
-    )
-    null_mask = F.concat_ws("", *[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in content])
-    ordinal = (F.col("__pos") - F.lit(1)).cast("int")
-    key = F.xxhash64(null_mask, *[normal[c] for c in content], ordinal).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
-    return ranked.select(
-        *rows.columns,
-        F.col("__pos_total").cast("bigint").alias("copies"),
-        ordinal.alias("dup_ordinal"),
-        key.alias("row_key"),
-    )
+    digest = content_digest(rows, content or list(RAW_RECORD), signed_zeros)
+    kept = list(rows.columns if keep is None else keep)
+    staged = rows.select(*dict.fromkeys([*kept, order_key]), digest.alias("__digest"))
+    ranged = range_buckets(staged, ["__digest", order_key], "__range")
+    ranked = running_sums(ranged, ["__digest"], "__range", [order_key], {"__pos": F.lit(1)}, inclusive=True, with_totals=True)
+    numbered = ranked.withColumn("dup_ordinal", (F.col("__pos") - 1).cast("int"))
+    keyed = with_distinct_keys(numbered, ["__digest", "dup_ordinal"], bits)
+    return keyed.select(*kept, F.col("__pos_total").cast("bigint").alias("copies"), "dup_ordinal", "row_key")
+
+
+def leaked_test_rows(split: DataFrame, features: Sequence[str], label: str = LABEL) -> DataFrame:
+    """Test rows of ``split`` whose features all equal those of train rows: ``txn_id``, label, ``train_copies``, ``train_frauds``.
+
+    Rows meet by a digest of their features. One content may fill a third of the table: its rows are
+    spread over ranges, whose counts are added up.
+    """
+    staged = split.select(KEY, label, "split", content_digest(split, features).alias("__digest"))
+    ranged = range_buckets(staged, ["__digest", KEY], "__range")
+    in_train = F.col("split") == "train"
+    counts = {"train_copies": in_train.cast("long"), "train_frauds": (in_train & (F.col(label) == 1)).cast("long")}
+    totals = group_totals(ranged, ["__digest"], "__range", counts)
+    return totals.where((F.col("split") == "test") & (F.col("train_copies") > 0)).select(KEY, label, *counts)

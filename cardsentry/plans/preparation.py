@@ -112,7 +112,7 @@ def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def derive_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``txn_id, copies, dup_ordinal, row_key`` treating the raw rows as keyless content."""
-    return sampling.derive_row_ids(raw_transactions(spark, tables_dir)).select(KEY, "copies", "dup_ordinal", "row_key")
+    return sampling.derive_row_ids(raw_transactions(spark, tables_dir), keep=[KEY])
 
 
 def hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,6 +130,11 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.stratified_split(valid_with_hour(spark, tables_dir)).select(KEY, LABEL, "split")
 
 
+def leaked_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows that stand feature for feature in the training rows, and how often: they flatter every model."""
+    return sampling.leaked_test_rows(split_rows(spark, tables_dir), FEATURES)
+
+
 def robust_scaler_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and interquartile range of Amount and Hour on train rows; saved for scoring."""
     split = split_rows(spark, tables_dir)

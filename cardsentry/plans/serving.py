@@ -139,3 +139,14 @@ def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return result
 
+
+
+def scoring_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, rejections, flagged ones and risk bands per hour, after the stream has caught up."""
+    from cardsentry.streaming import scoring_monitor as monitor
+
+    out = run_dir(spark, "monitor")
+    hours = os.path.join(out, "hours")
+    query = monitor.start(spark, table_path(tables_dir, REQUESTS), table_path(tables_dir, ARTIFACTS), hours, os.path.join(out, "checkpoint"))
+    query.awaitTermination()
+    return monitor.hours_so_far(spark, hours)

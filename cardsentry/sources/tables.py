@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardsentry.operators.sampling import derive_row_ids
 from cardsentry.sources.schemas import KEY, RAW_SCHEMA, REQUEST_SCHEMA
-from cardsentry.sources.storage import ensure_checkpoint_dir
 
 # Source types that can be read losslessly (or by exact widening) as each target type.
 _READABLE_AS = {
@@ -97,19 +97,11 @@ def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 def with_content_keys(rows: DataFrame) -> DataFrame:
     """Give rows without a key a ``txn_id`` made from their content and a number among equal rows.
 
-    The same rows get the same keys in any order and under any file layout. Keys are 63-bit hashes;
-    should two rows share one, this fails rather than mixing them up. The keyed rows are written once
-    to the checkpoint folder, for the check and all later reads.
+    The same rows get the same keys in any order and under any file layout, and no two rows share one.
     """
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    numbered = copies.select(*rows.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("number"))
-    filled = F.concat_ws("", *[F.when(F.col(c).isNull(), "0").otherwise("1") for c in rows.columns])
-    key = F.xxhash64(filled, *rows.columns, "number").bitwiseAND(F.lit((1 << 63) - 1))
-    ensure_checkpoint_dir(rows.sparkSession)
-    keyed = numbered.select(key.alias(KEY), *rows.columns).checkpoint()
-    if not keyed.groupBy(KEY).count().where("count > 1").isEmpty():
-        raise ValueError("two different rows have the same key; give the file a txn_id column")
-    return keyed
+    numbered = rows.withColumn("__line", F.monotonically_increasing_id())  # tells copies apart, in no special order
+    keyed = derive_row_ids(numbered, rows.columns, "__line", rows.columns, signed_zeros=True)
+    return keyed.select(F.col("row_key").alias(KEY), *rows.columns)
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardsentry.operators.ordering import bucket_by_edges, exact_quantiles, quantile_edges, range_buckets, running_sums, value_positions
-from cardsentry.operators.sampling import class_quotas, derive_row_ids, stratified_split
+from cardsentry.operators.sampling import class_quotas, derive_row_ids, leaked_test_rows, stratified_split, with_distinct_keys
+from cardsentry.sources.tables import with_content_keys
 
 
 def test_running_sums_match_a_plain_window_with_a_hot_group(spark):
@@ -81,7 +82,7 @@ def test_derive_row_ids_counts_copies_and_orders_them(spark):
         c = contents[0] if i % 3 == 0 else contents[1 + i % 3]
         rows.append((10 * i + 5, *c))
     df = spark.createDataFrame(rows, "txn_id long, a double, b double, Class int")
-    got = derive_row_ids(df, ["a", "b", "Class"], rows_per_bucket=25).collect()
+    got = derive_row_ids(df, ["a", "b", "Class"]).collect()
 
     def key(r):
         return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
@@ -98,3 +99,29 @@ def test_derive_row_ids_counts_copies_and_orders_them(spark):
     assert len(set(keys.values())) == len(keys)
     again = {r.txn_id: r.row_key for r in derive_row_ids(df.repartition(5), ["a", "b", "Class"]).collect()}
     assert again == {r.txn_id: r.row_key for r in got}
+
+
+def test_rows_that_draw_the_same_key_draw_again(spark):
+    df = spark.createDataFrame([(i,) for i in range(300)], "i long")
+    first, again = ({r.i: r.row_key for r in with_distinct_keys(rows, ["i"], bits=9).collect()} for rows in (df, df.repartition(5, "i")))
+    assert first == again and len(set(first.values())) == 300 and max(first.values()) < 512
+
+
+def test_content_keys_keep_signed_zeros_and_copies(spark):
+    rows = [(0.0, 1), (-0.0, 1), (-0.0, 1), (None, 1), (math.nan, 1)] * 40
+    df = spark.createDataFrame(rows, "a double, b int")
+    one, other = (with_content_keys(part).collect() for part in (df.repartition(1), df.repartition(7)))
+    assert sorted(map(repr, one)) == sorted(map(repr, other))
+    assert len({r.txn_id for r in one}) == 200 and min(r.txn_id for r in one) >= 0
+    assert sorted(repr((r.a, r.b)) for r in one) == sorted(map(repr, rows))
+
+
+def test_leaked_rows_equal_a_lookup_of_every_row(spark):
+    # A third of the rows has one content; 0.0 equals -0.0, and Time doesn't count.
+    rows = [(i, float(i), 0.0 if i % 2 else -0.0, float(i % 3 and i % 50), int(i % 7 == 0), "test" if i % 5 == 0 else "train") for i in range(400)]
+    split = spark.createDataFrame(rows, "txn_id long, Time double, a double, b double, Class int, split string")
+    expected = []
+    for i, _, a, b, label, side in rows:
+        train = [r[4] for r in rows if r[5] == "train" and r[2:4] == (a, b)]
+        expected += [(i, label, len(train), sum(train))] if side == "test" and train else []
+    assert sorted(map(tuple, leaked_test_rows(split, ["a", "b"]).collect())) == expected
