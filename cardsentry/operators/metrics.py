@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.functions import r4, ratio
+from cardsentry.functions import is_finite, r4, ratio
 from cardsentry.operators.ordering import bucket_by_edges, range_buckets, running_sums
 from cardsentry.sources.schemas import DECLARED_MODELS
 
@@ -251,30 +251,80 @@ def _grid_bucket(p: Column) -> Column:
     return F.least(F.greatest(b, F.lit(GRID_FIRST - 1)), F.lit(GRID_LAST + 1)).cast("int")
 
 
+def score_histogram(scored: DataFrame, by: Sequence[str], label: str = "label", p: str = "fraud_probability") -> DataFrame:
+    """``by..., bucket, pos, neg``: frauds and legitimate rows between two neighbouring thresholds, at most 82 rows a group."""
+    is_pos = F.col(label) == 1
+    return scored.groupBy(*by, _grid_bucket(F.col(p)).alias("bucket")).agg(
+        F.count_if(is_pos).cast("bigint").alias("pos"), F.count_if(~is_pos).cast("bigint").alias("neg")
+    )
+
+
+def swept(histogram: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """80 rows per group: ``threshold`` and, for each of ``sums``, what lies ``{name}_from`` and ``{name}_below`` it."""
+    kinds = dict(histogram.dtypes)
+    bins = F.array_sort(F.collect_list(F.struct("bucket", *sums))).alias("bins")
+    at = histogram.groupBy(*by).agg(bins).withColumn("k", F.explode(F.sequence(F.lit(GRID_FIRST), F.lit(GRID_LAST))))
+
+    def total(name: str, counts) -> Column:
+        return F.aggregate(F.filter("bins", counts), F.lit(0).cast(kinds[name]), lambda so_far, b: so_far + b[name])
+
+    return at.select(
+        *by,
+        (F.col("k").cast("double") / F.lit(100.0)).alias("threshold"),
+        *[total(name, lambda b: b["bucket"] >= F.col("k")).alias(f"{name}_from") for name in sums],
+        *[total(name, lambda b: b["bucket"] < F.col("k")).alias(f"{name}_below") for name in sums],
+    )
+
+
 def threshold_sweep(scored: DataFrame, by: Sequence[str], label: str = "label", p: str = "fraud_probability") -> DataFrame:
-    """80 rows per group: ``threshold, tp, fp, fn, precision, recall, f1`` with ``p >= t``.
+    """80 rows per group: ``threshold, tp, fp, fn, precision, recall, f1`` with ``p >= t``, from one pass over the scores."""
+    sweep = swept(score_histogram(scored, by, label, p), by, ["pos", "neg"])
+    counts = sweep.select(*by, "threshold", F.col("pos_from").alias("tp"), F.col("neg_from").alias("fp"), F.col("pos_below").alias("fn"))
+    return with_rates(counts).select(*by, "threshold", "tp", "fp", "fn", "precision", "recall", "f1")
+
 
-    One aggregation into grid buckets, then running sums over at most 82 buckets per group.
+def cross_fitted_threshold(scored: DataFrame, fold: Column, model: str = "model_name", label: str = "label", p: str = "fraud_probability") -> DataFrame:
+    """Each model's counts and rates when every fold is judged at the best threshold of the others.
+
+    One histogram serves all: what the other folds hold is the whole less the fold itself.
+    ``tuned_f1`` is what the best threshold of all rows promises.
     """
-    by = list(by)
-    is_pos = F.col(label) == 1
-    hist = scored.groupBy(*by, _grid_bucket(F.col(p)).alias("__b")).agg(
-        F.count_if(is_pos).cast("bigint").alias("__pos"), F.count_if(~is_pos).cast("bigint").alias("__neg")
+    own = swept(score_histogram(scored.withColumn("fold", fold), [model, "fold"], label, p), [model, "fold"], ["pos", "neg"])
+    whole = Window.partitionBy(model, "threshold")
+    counts = {"tp": "pos_from", "fp": "neg_from", "fn": "pos_below"}
+    everything = with_rates(own.select("*", *[F.sum(c).over(whole).alias(name) for name, c in counts.items()]))
+    everything = everything.withColumn("whole_f1", F.col("f1")).drop("precision", "recall", "f1")
+    others = with_rates(everything.withColumns({name: F.col(name) - F.col(c) for name, c in counts.items()}))
+    best = Window.partitionBy(model, "fold").orderBy(F.desc("f1"), "threshold")
+    tuned = F.max("whole_f1").over(Window.partitionBy(model)).alias("tuned_f1")
+    chosen = others.select(model, "threshold", *counts.values(), F.row_number().over(best).alias("place"), tuned).where("place = 1")
+    summed = chosen.groupBy(model).agg(
+        *[F.sum(c).cast("bigint").alias(name) for name, c in counts.items()],
+        F.min("threshold").alias("min_threshold"), F.max("threshold").alias("max_threshold"), F.first("tuned_f1").alias("tuned_f1"),
     )
-    totals = scored.groupBy(*by).agg(F.count_if(is_pos).cast("bigint").alias("__P"))
-    grid = totals.select(*by, "__P", F.explode(F.sequence(F.lit(GRID_FIRST - 1), F.lit(GRID_LAST + 1))).alias("__b"))
-    filled = grid.join(hist, by + ["__b"], "left").fillna(0, subset=["__pos", "__neg"])
-    from_top = Window.partitionBy(*by).orderBy(F.desc("__b")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run = filled.withColumns({"tp": F.sum("__pos").over(from_top), "fp": F.sum("__neg").over(from_top)})
-    run = run.filter(F.col("__b").between(GRID_FIRST, GRID_LAST))
-    out = run.select(
-        *by,
-        (F.col("__b").cast("double") / F.lit(100.0)).alias("threshold"),
-        F.col("tp").cast("bigint").alias("tp"),
-        F.col("fp").cast("bigint").alias("fp"),
-        (F.col("__P") - F.col("tp")).cast("bigint").alias("fn"),
+    return with_rates(summed).select(model, *counts, "precision", "recall", "f1", "min_threshold", "max_threshold", "tuned_f1")
+
+
+def threshold_costs(scored: DataFrame, amounts: DataFrame, review_fee: float, model: str = "model_name", key: str = "txn_id") -> DataFrame:
+    """Expected loss of each model at 80 thresholds: missed frauds cost their ``Amount``, flagged rows a review.
+
+    ``amounts`` has one row for each ``key``. Only frauds are joined with it; one without a
+    usable amount costs nothing and is counted in ``n_unpriced``.
+    """
+    frauds = scored.where("label = 1").join(amounts.select(key, "Amount"), key, "left")
+    usable = is_finite("Amount") & (F.col("Amount") >= 0)
+    prices = frauds.groupBy(model, _grid_bucket(F.col("fraud_probability")).alias("bucket")).agg(
+        F.sum(F.when(usable, F.col("Amount")).otherwise(0.0)).alias("amount"), F.count_if(~usable).alias("unpriced")
+    )
+    rows = score_histogram(scored, [model]).select(model, "bucket", "pos", (F.col("pos") + F.col("neg")).alias("rows"))
+    both = rows.unionByName(prices, allowMissingColumns=True).fillna(0)
+    sweep = swept(both, [model], ["pos", "rows", "amount", "unpriced"])
+    loss = F.col("amount_below") + F.lit(float(review_fee)) * F.col("rows_from")
+    return sweep.select(
+        model, "threshold", F.col("rows_from").alias("n_flagged"), F.col("pos_below").alias("n_missed"),
+        F.col("unpriced_below").alias("n_unpriced"), F.col("amount_below").alias("missed_amount"),
+        loss.alias("total_loss"), (loss / (F.col("rows_from") + F.col("rows_below"))).alias("expected_loss"),
     )
-    return with_rates(out).select(*by, "threshold", "tp", "fp", "fn", "precision", "recall", "f1")
 
 
 def best_threshold(sweep: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -125,16 +126,16 @@ def group_totals(df: DataFrame, by: Sequence[str], bucket: str, values: dict[str
 
 
 def largest_before(df: DataFrame, bucket: str, order: str, value: str, out: str) -> DataFrame:
-    """Add ``out``, the largest ``value`` of all rows before this one in ascending ``order``; NULL for the first.
+    """Add ``out``, the largest ``value`` (a whole number) of all rows before this one in ascending ``order``; NULL for the first.
 
-    ``order`` is unique and ``bucket`` holds ranges of it.
+    ``order`` is unique and ``bucket`` holds ranges of it. The driver gets one number for each range.
     """
-    ranges = df.groupBy(bucket).agg(F.max(value).alias("largest")).orderBy(bucket)
-    upto = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)  # over one row for each range
-    earlier = ranges.select(F.col(bucket).alias("__range"), F.max("largest").over(upto).alias("__earlier"))
+    ranges = df.groupBy(bucket).agg(F.max(value).alias("largest")).orderBy(bucket).collect()
+    larger = lambda x, y: y if x is None else x if y is None else max(x, y)
+    so_far = [None, *accumulate((r["largest"] for r in ranges), larger)]
+    earlier = df.sparkSession.createDataFrame([(r[bucket], x) for r, x in zip(ranges, so_far)], f"{bucket} int, __earlier long")
     inside = Window.partitionBy(bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    joined = df.join(F.broadcast(earlier), F.col(bucket) == F.col("__range"))
-    return joined.withColumn(out, F.greatest("__earlier", F.max(value).over(inside))).drop("__range", "__earlier")
+    return df.join(F.broadcast(earlier), bucket).withColumn(out, F.greatest("__earlier", F.max(value).over(inside))).drop("__earlier")
 
 
 def value_positions(counts: DataFrame, bucket: str, positions: dict[str, list[int]]) -> dict[str, dict[int, float]]:

@@ -127,3 +127,31 @@ def score_transactions(raw: DataFrame, artifact: LinearArtifact, keep: tuple[str
         *keep,
         "errors",
     )
+
+
+def explained(flagged: DataFrame, artifact: LinearArtifact, keep: tuple[str, ...] = (KEY,)) -> DataFrame:
+    """One row per feature of each row: what it adds to the score before the sigmoid, ranked from the highest.
+
+    Equal contributions rank by feature name. Each row explains itself, so nothing is shuffled.
+    """
+    values = artifact.feature_values(F.col("Amount"), F.col("Hour"))
+    parts = [
+        F.struct((-F.lit(w) * values[name]).alias("order"), F.lit(name).alias("feature"), (F.lit(w) * values[name]).alias("contribution"))
+        for name, w in zip(artifact.feature_names, artifact.coefficients)
+    ]
+    ranked = flagged.select(*keep, F.posexplode(F.array_sort(F.array(*parts))).alias("place", "part"))
+    return ranked.select(*keep, "part.feature", "part.contribution", (F.col("place") + 1).cast("int").alias("rank"))
+
+
+def compare_flags(rows: DataFrame, active: LinearArtifact, candidates: list[LinearArtifact], key: str) -> DataFrame:
+    """Rows of ``rows`` (with ``Amount`` and ``Hour``) that the active model or a candidate flags, once for each candidate."""
+    verdicts = [
+        F.struct(F.lit(c.model_id).cast("long").alias("candidate_id"), c.probability().alias("p"), F.lit(c.threshold).alias("threshold")) for c in candidates
+    ]
+    verdicts = F.array(*verdicts) if verdicts else F.array().cast("array<struct<candidate_id: long, p: double, threshold: double>>")
+    scored = rows.select(key, active.probability().alias("active_p"), F.explode(verdicts).alias("candidate"))
+    active_flags, candidate_flags = is_flagged(F.col("active_p"), active.threshold), F.col("candidate.p") >= F.col("candidate.threshold")
+    return scored.where(active_flags | candidate_flags).select(
+        "candidate.candidate_id", key, active_flags.alias("active_flags"), candidate_flags.alias("candidate_flags"),
+        r4("active_p").alias("active_probability"), r4("candidate.p").alias("candidate_probability"),
+    )

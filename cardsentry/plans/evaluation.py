@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardsentry.functions import is_flagged, r4, risk_level as band
+from cardsentry.functions import hash_int, is_flagged, r4, risk_level as band
 from cardsentry.operators import metrics
+from cardsentry.plans.preparation import raw_transactions
 from cardsentry.sources.storage import run_dir
 from cardsentry.sources.tables import read_checked, table_path
 
@@ -107,6 +108,18 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def cross_fitted_threshold(spark: SparkSession, tables_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
+    """How good is each model at a tuned threshold on transactions that the tuning has not seen?"""
+    fold = hash_int(seed, "fold", "txn_id") % F.lit(folds)
+    return metrics.cross_fitted_threshold(holdout(spark, tables_dir), fold, MODEL)
+
+
+def threshold_cost_curve(spark: SparkSession, tables_dir: str, review_fee: float = 5.0) -> DataFrame:
+    """What each model costs at 80 thresholds, if a missed fraud costs its Amount and a flagged row a review."""
+    amounts = raw_transactions(spark, tables_dir)
+    return metrics.threshold_costs(holdout(spark, tables_dir).dropDuplicates(["score_id"]), amounts, review_fee, MODEL)
+
+
 def best_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The grid threshold with the highest rounded F1 per model; the lowest wins ties."""
     return metrics.best_threshold(metrics.threshold_sweep(holdout(spark, tables_dir), [MODEL]), [MODEL])

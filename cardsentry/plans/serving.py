@@ -11,18 +11,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.functions import hour_from_time
+from cardsentry.functions import hour_from_time, is_flagged
 from cardsentry.operators import metrics
 from cardsentry.operators import validation as val
-from cardsentry.operators.scoring import active_artifact, decision_columns, linear_artifacts, score_transactions
+from cardsentry.operators.drift import feature_shift, late_arrivals
+from cardsentry.operators.scoring import (
+    active_artifact,
+    compare_flags,
+    decision_columns,
+    explained,
+    linear_artifacts,
+    score_transactions,
+)
 from cardsentry.operators.validation import valid_transactions
-from cardsentry.plans.preparation import materialize, raw_transactions
-from cardsentry.sources.schemas import COMPONENTS, KEY, LABEL
+from cardsentry.plans.preparation import materialize, raw_transactions, split_rows
+from cardsentry.sources.schemas import COMPONENTS, FEATURES, KEY, LABEL
 from cardsentry.sources.storage import run_dir
 from cardsentry.sources.tables import read_requests, table_path
 
 ARTIFACTS = "model_artifacts"
 REQUESTS = "score_requests"
+DELIVERIES = "request_deliveries"
 
 
 def artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,3 +159,33 @@ def scoring_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = monitor.start(spark, table_path(tables_dir, REQUESTS), table_path(tables_dir, ARTIFACTS), hours, os.path.join(out, "checkpoint"))
     query.awaitTermination()
     return monitor.hours_so_far(spark, hours)
+
+
+def explain_flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why did the active model flag each transaction? Its features, ranked by how far they pushed towards fraud."""
+    model = active_artifact(artifacts(spark, tables_dir))
+    rows = valid_transactions(raw_transactions(spark, tables_dir)).withColumn("Hour", hour_from_time(F.col("Time")))
+    return explained(rows.where(is_flagged(model.probability(), model.threshold)), model)
+
+
+def accepted_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted requests with ``Hour``, however often they were delivered."""
+    checked = val.validate_requests(requests(spark, tables_dir).dropDuplicates(["request_id"]))
+    return checked.where("valid").withColumn("Hour", hour_from_time(F.col("Time")))
+
+
+def shadow_score_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live requests that a candidate or the active model flags, and which of the two does."""
+    saved = artifacts(spark, tables_dir)
+    return compare_flags(accepted_once(spark, tables_dir), active_artifact(saved), linear_artifacts(saved.where("status = 'candidate'")), "request_id")
+
+
+def score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far have the features of accepted requests moved away from those of the training rows?"""
+    train = split_rows(spark, tables_dir).where("split = 'train'")
+    return feature_shift(train, accepted_once(spark, tables_dir), FEATURES)
+
+
+def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many requests of each hour arrive after a later one, and how far behind: the size of a watermark."""
+    return late_arrivals(requests(spark, tables_dir), spark.read.parquet(table_path(tables_dir, DELIVERIES)))
