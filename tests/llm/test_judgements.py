@@ -72,6 +72,11 @@ def test_filters_keep_whole_rows_without_an_id_and_repeated_ones_once(spark):
     docs = documents(spark, rows)
     good = corpus_pipeline.drop_low_quality(spark, docs, folder)
     assert good.columns == docs.columns and Counter(r.doc_id for r in good.collect()) == Counter([1, 1, 2, 3, None])
+    # The same id with another text is another document; copies without an id are copies.
+    other = " ".join(f"x{i}" for i in range(60))
+    more = documents(spark, [(1, other), (None, other), (None, prose[2])])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.coalesce(1).union(more.coalesce(1)), folder)
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([rows[0], (1, other), *rows[3:]])
     unique = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
     assert unique.columns == docs.columns and Counter(r.doc_id for r in unique.collect()) == Counter([1, 3, None, 4, 5])
     ordinary = corpus_pipeline.drop_toxic(spark, docs, folder)
