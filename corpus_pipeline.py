@@ -8,6 +8,7 @@ so that a lost executor costs one stage's tasks at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsentry.llm import near_duplicates, packing, quality, toxicity
 from cardsentry.llm.byte_bpe import tokenizer_file
@@ -17,32 +18,39 @@ from cardsentry.sources.tables import table_path
 NEAR_COPY = 80  # percent of the shingles of two documents that near copies have in common
 NEAR_COPY_BANDS = 48  # at exactly that similarity, all bands miss a pair with a chance of 15 in 100,000
 
+ROW = "_number_of_row"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model, learned from the labelled ones among them, doesn't reject."""
+    """Documents that the toxicity model, learned from the labelled ones among them, doesn't reject.
+
+    Null and empty texts give no evidence and stay; repeated rows are judged alike.
+    """
     model = toxicity.fit(docs, spark.read.parquet(table_path(tables_dir, "labels")))
     return toxicity.keep_ordinary(docs, model)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass every quality rule."""
+    """Documents that pass every quality rule; null and empty texts don't, and repeated rows are judged alike."""
     return quality.keep_passing(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies.
+    """One document of each group of near copies: the first, as they lie in the files.
 
-    A repeated id stands for one document and stays once. Rows without an id can't be told apart, so
-    all of them stay.
+    Only texts make copies. Rows that share an id but not their text are different documents, and copies
+    without an id are still copies. So each row gets a number of its own, written before it is used.
     """
-    found = near_duplicates.near_duplicates(docs, NEAR_COPY, NEAR_COPY_BANDS)
-    copies = found.where("doc_id != component_id").select("doc_id")
-    kept = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    path = run_dir(spark, "numbered-documents")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    found = near_duplicates.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), NEAR_COPY, NEAR_COPY_BANDS)
+    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias(ROW))
+    return rows.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pieces of the tokenised documents, placed in sequences of 1024 tokens."""
+    """Pieces of the tokenised documents, placed in sequences of 1024 tokens; null and empty texts are one end token."""
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
