@@ -138,6 +138,20 @@ def largest_before(df: DataFrame, bucket: str, order: str, value: str, out: str)
     return df.join(F.broadcast(earlier), bucket).withColumn(out, F.greatest("__earlier", F.max(value).over(inside))).drop("__earlier")
 
 
+def next_value(df: DataFrame, bucket: str, order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add ``out``, the ``value`` of the row that follows in ascending ``order``; the last row gets that of the first.
+
+    ``order`` is unique, ``bucket`` holds ranges of it, and no ``value`` is NULL. The driver gets one value for
+    each range.
+    """
+    firsts = df.groupBy(bucket).agg(F.min_by(value, F.struct(*order)).alias("first")).orderBy(bucket).collect()
+    following = [r["first"] for r in firsts[1:] + firsts[:1]]
+    kind = df.schema[value].dataType.simpleString()
+    after = df.sparkSession.createDataFrame([(r[bucket], x) for r, x in zip(firsts, following)], f"{bucket} int, __after {kind}")
+    inside = Window.partitionBy(bucket).orderBy(*order)
+    return df.join(F.broadcast(after), bucket).withColumn(out, F.coalesce(F.lead(value).over(inside), "__after")).drop("__after")
+
+
 def value_positions(counts: DataFrame, bucket: str, positions: dict[str, list[int]]) -> dict[str, dict[int, float]]:
     """The values at 0-based ``positions`` of each feature's ascending values.
 

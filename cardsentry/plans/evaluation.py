@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsentry.functions import hash_int, is_flagged, r4, risk_level as band
-from cardsentry.operators import metrics
-from cardsentry.plans.preparation import raw_transactions
+from cardsentry.operators import bootstrap, metrics
+from cardsentry.operators.calibration import CALIBRATED, Calibration, fit_calibration
+from cardsentry.plans.preparation import materialize, raw_transactions
 from cardsentry.sources.storage import run_dir
 from cardsentry.sources.tables import read_checked, table_path
 
@@ -120,6 +121,19 @@ def threshold_cost_curve(spark: SparkSession, tables_dir: str, review_fee: float
     return metrics.threshold_costs(holdout(spark, tables_dir).dropDuplicates(["score_id"]), amounts, review_fee, MODEL)
 
 
+def bootstrap_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """With so few frauds among the test rows, how certain is each model's F1, and how often would another model win?"""
+    return bootstrap.bootstrap_f1(holdout(spark, tables_dir).dropDuplicates(["score_id"]), model=MODEL)
+
+
+def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The real chance of fraud behind every score, by the calibration that is saved for new scores."""
+    scored = materialize(holdout(spark, tables_dir).dropDuplicates(["score_id"]))
+    path = os.path.join(run_dir(spark, "calibration"), "curves")
+    fit_calibration(scored, MODEL).save(path)
+    return Calibration.load(spark, path).transform(scored, MODEL).select("score_id", MODEL, "fraud_probability", CALIBRATED)
+
+
 def best_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The grid threshold with the highest rounded F1 per model; the lowest wins ties."""
     return metrics.best_threshold(metrics.threshold_sweep(holdout(spark, tables_dir), [MODEL]), [MODEL])

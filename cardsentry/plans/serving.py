@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.functions import hour_from_time, is_flagged
-from cardsentry.operators import metrics
+from cardsentry.operators import importance, metrics
 from cardsentry.operators import validation as val
 from cardsentry.operators.drift import feature_shift, late_arrivals
 from cardsentry.operators.scoring import (
@@ -168,6 +168,12 @@ def explain_flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explained(rows.where(is_flagged(model.probability(), model.threshold)), model)
 
 
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which features does the active model rely on? How much worse it ranks frauds once one is shuffled."""
+    rows = valid_transactions(raw_transactions(spark, tables_dir)).withColumn("Hour", hour_from_time(F.col("Time")))
+    return importance.feature_importance(rows, active_artifact(artifacts(spark, tables_dir)))
+
+
 def accepted_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted requests with ``Hour``, however often they were delivered."""
     checked = val.validate_requests(requests(spark, tables_dir).dropDuplicates(["request_id"]))

@@ -51,5 +51,5 @@ def test_approximate_auc_within_its_stated_error(spark):
     assert set(exact) == set(approx)
     for name, value in exact.items():
         assert abs(approx[name] - value) <= 0.005 * value
-    again = {r.model_name: r.roc_auc for r in metrics.roc_auc_exact(scored.repartition(7), ["model_name"], scores_per_bucket=50).collect()}
+    again = {r.model_name: r.roc_auc for r in metrics.roc_auc_exact(scored.repartition(7), ["model_name"]).collect()}
     assert all(abs(again[k] - exact[k]) < 1e-12 for k in exact)
