@@ -1,9 +1,9 @@
 """Licence notices found through a positional index of rare words.
 
-A file is looked at only if it has all the words of some licence phrase. Its rarest licence words,
-by inverse document frequency over the corpus, are looked up in an index of the phrases; each
-finding fixes where the phrase would have to start, and the positions of the other words must agree.
-Everything runs as DataFrame operations.
+A file is looked at only if it has all the words of some licence phrase. The index holds each phrase
+under its rarest word, by inverse document frequency over the corpus. Only those words are looked up;
+each finding fixes where the phrase would have to start, and there the other words must follow.
+Everything runs as DataFrame operations, and no file's words leave its row.
 """
 
 from __future__ import annotations
@@ -73,7 +73,6 @@ def scan_licenses(documents: DataFrame, base: dict[str, str] = BASE_PHRASES, fur
     has_all = [F.size(F.array_except(_texts(sorted(set(parts))), "present")) == 0 for parts in split.values()]
     possible = F.when(F.size("present") == 0, False).otherwise(F.greatest(*has_all))
     present.select(
-        F.monotonically_increasing_id().alias("row"),
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         "present",
@@ -86,31 +85,33 @@ def scan_licenses(documents: DataFrame, base: dict[str, str] = BASE_PHRASES, fur
     n_files = files.count()
     idf = {word: math.log((n_files + 1) / (held.get(word, 0) + 0.5)) for word in vocabulary}
 
-    index = []
+    postings: dict[str, list[Column]] = {}  # of every phrase, under its rarest word
     for phrase, parts in split.items():
-        rarest = max(range(len(parts)), key=lambda i: idf[parts[i]])
-        index += [(word, phrase, at, at == rarest, len(parts)) for at, word in enumerate(parts)]
-    postings = spark.createDataFrame(index, "word string, phrase string, at int, rarest boolean, size int")
-    labels = spark.createDataFrame([(p, label, p in base) for p, label in phrases.items()], "phrase string, label string, base boolean")
-
-    hits = files.where(F.col("words").isNotNull()).select("row", F.posexplode("words").alias("position", "word"))
-    places = (
-        hits.join(F.broadcast(postings), "word")
-        .groupBy("row", "phrase", (F.col("position") - F.col("at")).alias("start"))
-        .agg(F.count("*").alias("agree"), F.max("rarest").alias("rarest"), F.first("size").alias("size"))
-        .where(F.col("rarest") & (F.col("agree") == F.col("size")))
-        .join(F.broadcast(labels), "phrase")
-        .groupBy("row")
-        .agg(
-            F.collect_list(F.struct("label", "base", F.col("start").cast("long").alias("start"))).alias("places"),
-            F.collect_set("phrase").alias("phrases"),
-        )
+        at = max(range(len(parts)), key=lambda i: idf[parts[i]])
+        entry = {"phrase": phrase, "label": phrases[phrase], "base": phrase in base, "at": at}
+        columns = [F.lit(value).alias(name) for name, value in entry.items()]
+        postings.setdefault(parts[at], []).append(F.struct(*columns, _texts(parts).alias("parts")))
+    index = F.create_map(*[x for word, entries in postings.items() for x in (F.lit(word), F.array(*entries))])
+
+    rare = F.filter(
+        F.transform("words", lambda word, i: F.when(word.isin(*postings), F.struct(word.alias("word"), i.alias("position")))),
+        lambda hit: hit.isNotNull(),
+    )
+    start = lambda hit, posting: (hit["position"] - posting["at"]).alias("start")
+    possible_places = F.flatten(F.transform("rare", lambda hit: F.transform(index[hit["word"]], lambda posting: F.struct(start(hit, posting), posting.alias("of")))))
+    agrees = lambda place: (place["start"] >= 0) & (F.slice("words", F.greatest(place["start"], F.lit(0)) + 1, F.size(place["of"]["parts"])) == place["of"]["parts"])
+    found = files.withColumn("rare", rare).withColumn("found", F.filter(possible_places, agrees))
+    as_place = lambda place: F.struct(place["of"]["label"].alias("label"), place["of"]["base"].alias("base"), place["start"].cast("long").alias("start"))
+    places = found.select(
+        "doc_id", "n_words", "present",
+        F.when(F.size("found") > 0, F.transform("found", as_place)).alias("places"),
+        F.array_distinct(F.transform("found", lambda place: place["of"]["phrase"])).alias("phrases"),
     )
     weight = F.create_map(*[F.lit(x) for item in idf.items() for x in item])
     total = lambda found: F.aggregate(found, F.lit(0.0), lambda sum_, word: sum_ + weight[word])
     explained = F.array_distinct(F.flatten(F.transform("phrases", lambda phrase: F.split(phrase, " "))))
     score = F.when(F.col("places").isNull(), 0.0).otherwise(F.least(F.lit(1.0), total(explained) / total(F.col("present"))))
-    return files.drop("words").join(places, "row", "left").select("doc_id", "n_words", "places", score.alias("score"))
+    return places.select("doc_id", "n_words", "places", score.alias("score"))
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
