@@ -67,8 +67,8 @@ def decoded(path: str) -> Step:
         for batch in batches:
             for at in range(0, batch.num_rows, _BATCH):
                 part = batch.slice(at, _BATCH)
-                ids = part.column("ids")
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, joined_bytes(ids, table)], names=["doc_id", "ids", "decoded"])
+                texts = joined_bytes(part.column("ids"), table)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*part.schema.names, "decoded"])
 
     return run
 
@@ -92,16 +92,20 @@ def decode_documents(encoded_documents: DataFrame, path: str) -> DataFrame:
     Null ids decode to null, no ids to no bytes. Ids of a whole document decode to valid UTF-8; a
     slice may start or end inside a character (``byte_bpe.decode_slices`` puts those together).
     """
-    return encoded_documents.select("doc_id", "ids").mapInArrow(decoded(path), "doc_id long, ids array<int>, decoded binary")
+    starts = "starts" in encoded_documents.columns
+    columns = "doc_id long, ids array<int>" + ", starts array<int>" * starts + ", decoded binary"
+    return encoded_documents.select("doc_id", "ids", *["starts"] * starts).mapInArrow(decoded(path), columns)
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Do ids and decoded texts stay the same from one release to the next? Digests of both."""
+    """Do ids, their places in the text and decoded texts stay the same from one release to the next? Digests of all three."""
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
-    ids = encode_documents(spark.read.parquet(table_path(tables_dir, "documents")), path)
+    ids = encode_documents(spark.read.parquet(table_path(tables_dir, "documents")), path, starts=True)
+    digest = lambda numbers: F.sha2(F.concat_ws(",", F.col(numbers).cast("array<string>")), 256)
     return decode_documents(ids, path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        digest("ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        digest("starts").alias("starts_sha256"),
     )

@@ -32,6 +32,15 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark, odd_rows):
     assert found == Counter((i, tuple(library.encode_ordinary(t or "")), (t or "").encode()) for i, t in odd_rows)
 
 
+def test_tokens_start_where_the_library_says(spark, odd_rows):
+    path = byte_bpe.tokenizer_file(RANKS)
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=load_tiktoken_bpe(path), special_tokens={})
+    ids = token_codec.encode_documents(documents(spark, odd_rows), path, starts=True)
+    found = Counter((r.doc_id, tuple(r.starts), bytes(r.decoded)) for r in token_codec.decode_documents(ids, path).collect())
+    places = lambda text: tuple(library.decode_with_offsets(library.encode_ordinary(text))[1]) if text else ()
+    assert found == Counter((i, places(t), (t or "").encode()) for i, t in odd_rows)
+
+
 def test_slices_of_ids_put_split_characters_together():
     bpe = byte_bpe.load(byte_bpe.tokenizer_file(RANKS))
     text = "x \U0001f9ff 你好 naïve ༄"
