@@ -7,6 +7,7 @@ only those records, joining neighbours in a file into one read.
 
 from __future__ import annotations
 
+import math
 import re
 import time
 import uuid
@@ -155,11 +156,17 @@ def reader(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 
 def read_payloads(selected: DataFrame, folder: str) -> DataFrame:
-    """``page_id`` and ``payload`` of the ``response`` records among the ``selected`` index rows."""
+    """``page_id`` and ``payload`` of the ``response`` records among the ``selected`` index rows.
+
+    The index is small beside the records, so its stored lengths decide how many tasks fetch them: one for
+    each read, up to the number of cores, and more where a task would fetch over ``FILE_BYTES``.
+    """
+    wanted = selected.where("record_type = 'response'").select("page_id", "file", "offset", "length")
+    stored = wanted.agg(F.sum("length")).first()[0] or 0
+    cores = selected.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, math.ceil(stored / READ)), math.ceil(stored / FILE_BYTES))
     return (
-        selected.where("record_type = 'response'")
-        .select("page_id", "file", "offset", "length")
-        .repartition("file", F.floor(F.col("offset") / (2 * READ)))
+        wanted.repartition(tasks, "file", F.floor(F.col("offset") / READ))
         .sortWithinPartitions("file", "offset")
         .mapInArrow(reader(f"{folder}/records"), "page_id long, payload binary")
     )
