@@ -114,9 +114,9 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
     """Learn from the rows of ``labelled`` that have a ``text`` and a ``lang``.
 
-    All of them count for the document frequencies; about ``fit_rows``, chosen by a hash of the text
-    and evenly over the languages, fit the weights, and a fifth of these the temperature. Without any
-    labelled row the model knows no language.
+    All of them count for the document frequencies; at most about ``fit_rows`` different texts, chosen by a
+    hash and evenly over the languages, fit the weights, and a fifth of these the temperature. Copies of a
+    text count once there, however many there are. Without any labelled row the model knows no language.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = dict(labelled.groupBy("lang").count().collect())
@@ -142,7 +142,7 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
             columns["values"] = pa.array([values.astype(np.float32) for _, values in found], pa.list_(pa.float32()))
             yield pa.RecordBatch.from_pydict(columns)
 
-    sample = labelled.where(draw < share).mapInArrow(vectors, "lang string, used array<int>, values array<float>").toArrow()
+    sample = labelled.where(draw < share).dropDuplicates().mapInArrow(vectors, "lang string, used array<int>, values array<float>").toArrow()
     rows = [
         (languages.index(lang), used.values.to_numpy(), values.values.to_numpy().astype(float))
         for lang, used, values in zip(sample.column("lang").to_pylist(), sample.column("used"), sample.column("values"))
