@@ -108,8 +108,8 @@ def timed(rules: Sequence[Rule]) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
 
 def by_rejections_per_second(documents: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """``rules`` in the order in which to run them, from a sample of at most ``sample_rows`` rows."""
-    sample = documents.select("text").sample(0.1, seed=1).limit(sample_rows)
+    """``rules`` in the order in which to run them, from about ``sample_rows`` rows, measured where they are read."""
+    sample = documents.select("text").sample(min(1.0, sample_rows / max(1, documents.count())), seed=1)
     figures = sample.mapInArrow(timed(rules), "rule long, spent double, rejected long").groupBy("rule").sum("spent", "rejected").collect()
     gain = {rule: rejected / max(spent, 1e-9) for rule, spent, rejected in figures}
     return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -gain.get(i, 0))]
