@@ -26,7 +26,8 @@ SHINGLE = 5  # words
 HASHES, BAND = 256, 8  # at a similarity of 0.85, all 32 bands miss a pair with a chance of 4 in 100,000
 BATCH = 32  # hashes that are compared before the next decision to go on
 MISS = 1e-5  # chance at which a pair may be dropped although it reaches the threshold
-TOGETHER = 2048  # texts of a family that are compared in one task
+TOGETHER = 2048  # texts in a part of a family; two parts are compared in one task
+PART_BYTES = 64 << 20  # shingle sets of a part, about
 _BLOCK = 1 << 20
 _SPACE = re.compile(rb"[ \t\n\v\f\r]")
 
@@ -156,16 +157,18 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def links_between(ids: np.ndarray, sets: list[np.ndarray], part: np.ndarray, threshold: int) -> list[tuple[int, int]]:
+def links_between(ids: np.ndarray, sets: list[np.ndarray], part: np.ndarray, threshold: int, n_bands: int = HASHES // BAND) -> list[tuple[int, int]]:
     """Verified links that connect all texts that similar pairs connect.
 
-    If ``part`` holds two values, only pairs across them are looked at. A pair that links found so
-    far connect already is not checked again.
+    Candidates are pairs that share a band. If ``part`` holds two values, only pairs across them are
+    looked at. A pair that links found so far connect already is not checked again.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, part, sets = ids[order], part[order], [sets[i] for i in order]
     sizes = np.array([len(s) for s in sets])
-    signatures = np.array([signature(s) for s in sets])
+    signatures = np.array([signature(s, max(HASHES, n_bands * BAND)) for s in sets])
+    mixed = signatures[:, : n_bands * BAND].reshape(len(sets), n_bands, BAND).astype(np.uint64) * _powers()[0][:BAND]
+    bands = mixed.sum(axis=2)
     least = least_agreeing(threshold / 100)
     across = part[0] != part[-1] or len(np.unique(part)) > 1
     group = np.arange(len(ids))
@@ -176,6 +179,7 @@ def links_between(ids: np.ndarray, sets: list[np.ndarray], part: np.ndarray, thr
         others = others[group[others] != group[i]]
         if across:
             others = others[part[others] != part[i]]
+        others = others[(bands[others] == bands[i]).any(axis=1)]
         agreeing = np.zeros(len(others), np.int64)
         for batch, needed in enumerate(least):
             columns = slice(batch * BATCH, (batch + 1) * BATCH)
@@ -207,7 +211,7 @@ def near_duplicates(documents: DataFrame, threshold: int = 85, n_bands: int = HA
     documents.mapInArrow(lambda batches: _described(batches, n_bands), "doc_id long, n_shingles long, digest binary, bands array<long>").write.parquet(f"{folder}/described")
     described = spark.read.parquet(f"{folder}/described")
     described.where("digest is not null and doc_id is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("first"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
     ).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
@@ -216,7 +220,8 @@ def near_duplicates(documents: DataFrame, threshold: int = 85, n_bands: int = HA
     families = connected_components(bands.join(shared, "band").select(F.col("first").alias("a"), "b"))
 
     families = families.withColumnsRenamed({"node": "doc_id", "component": "family"})
-    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / TOGETHER).cast("int").alias("parts"))
+    needed = F.greatest(F.count("*") / TOGETHER, F.sum("n_shingles") * 8 / PART_BYTES)
+    sizes = families.join(texts.select(F.col("first").alias("doc_id"), "n_shingles"), "doc_id").groupBy("family").agg(F.ceil(needed).cast("int").alias("parts"))
     members = families.join(sizes, "family").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
@@ -231,7 +236,7 @@ def near_duplicates(documents: DataFrame, threshold: int = 85, n_bands: int = HA
 
     def linked(group: pa.Table) -> pa.Table:
         found = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
-        pairs = links_between(group.column("doc_id").to_numpy(), found, group.column("part").to_numpy(), threshold)
+        pairs = links_between(group.column("doc_id").to_numpy(), found, group.column("part").to_numpy(), threshold, n_bands)
         return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
 
     links = paired.groupBy("family", "low", "high").applyInArrow(linked, "a long, b long")

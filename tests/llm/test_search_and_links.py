@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from cardsentry.llm import licenses, near_duplicates, vector_search, warc
 from cardsentry.llm.components import connected_components
 from cardsentry.sources.storage import run_dir
@@ -50,8 +52,10 @@ def test_words_beside_a_very_long_one_keep_their_hashes():
     assert near_duplicates.word_hashes(word)[0] == near_duplicates.word_hashes("a " * (near_duplicates._BLOCK // 2 - 5) + word)[-1]
 
 
-def test_near_duplicates_equal_all_pairs(spark, odd_rows, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "TOGETHER", 8)  # so that families are compared in several parts
+@pytest.mark.parametrize("bound", [{"TOGETHER": 8}, {"PART_BYTES": 8 * 146 * 6}])
+def test_near_duplicates_equal_all_pairs(spark, odd_rows, monkeypatch, bound):
+    for name, value in bound.items():  # so that families are compared in several parts
+        monkeypatch.setattr(near_duplicates, name, value)
     draw = random.Random(5)
     rows = [row for row in odd_rows if row[0] is not None]
     for family in range(6):
