@@ -42,7 +42,8 @@ def start(spark: SparkSession, source: str, artifacts_path: str, hours_path: str
     spark.createDataFrame([], HOURS).write.mode("append").parquet(hours_path)  # readable before the first request
 
     def append(changed: DataFrame, batch: int) -> None:
-        changed.withColumn("batch", F.lit(batch).cast("long")).coalesce(1).write.mode("append").parquet(hours_path)
+        # One small file a batch. Only its rows move to one task; counting and state stay spread over all.
+        changed.withColumn("batch", F.lit(batch).cast("long")).repartition(1).write.mode("append").parquet(hours_path)
 
     hours = hourly_health(request_stream(spark, source, max_files), model)
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}

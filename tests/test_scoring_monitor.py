@@ -42,3 +42,14 @@ def test_monitor_of_all_requests(spark):
     requests = read_requests(spark, table_path(tables("sf0.001"), "score_requests"))
     assert sum(row.n_requests for row in hours) == requests.select("request_id").distinct().count()
     assert all(isinstance(row.hour_start, datetime) and row.hour_start.minute == 0 for row in hours)
+
+
+def test_hours_are_counted_by_all_tasks(spark, tmp_path):
+    folder = tables("sf0.001")
+    paths = (table_path(folder, name) for name in ("score_requests", "model_artifacts"))
+    query = monitor.start(spark, *paths, str(tmp_path / "hours"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    tasks = {stage: tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds}
+    assert list(tasks.values()).count(int(spark.conf.get("spark.sql.shuffle.partitions"))) == 2  # ids seen, then hours
