@@ -30,8 +30,8 @@ NON_FINITE_TOKEN = r"([\[:,]\s*)(?:[+-]?Infinity|[+-]?INF|NaN)(?=\s*[,\]}])"
 # Stand-in for such a token: a number beyond the double range, which a strict parser reads as
 # infinite. Unlike a quoted marker it cannot break a string value the pattern happens to match.
 _NON_FINITE_STANDIN = "1e999"
-# The look of a body that is an object rather than another JSON value.
-OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+# How a well-formed body starts that is an object rather than another JSON value.
+OBJECT_START = r"^\s*\{"
 
 
 def _reason(cond: Column, text: str) -> Column:
@@ -108,7 +108,19 @@ def is_json_object(body: Column) -> Column:
     """True when the whole body is one well-formed JSON object."""
     strict = parse_request_body(body)
     alone = F.try_variant_get(strict, "$[1]", "string") == F.md5(body)
-    return F.coalesce(alone & body.rlike(OBJECT_SHAPE), F.lit(False))
+    return F.coalesce(alone & body.rlike(OBJECT_START), F.lit(False))
+
+
+def _field_error(field: Column, name: Column) -> Column:
+    """What is wrong with one field's ``texts`` and ``numbers`` entry, or NULL."""
+    text, number = field["texts"], field["numbers"]
+    reason = (
+        F.when(text.isNull(), MISSING_FIELD)
+        .when(number.isNull(), F.when(text.rlike(NON_FINITE_TEXT), NOT_FINITE).otherwise(NOT_NUMERIC))
+        .when(~is_finite(number), NOT_FINITE)
+        .when((name == "Amount") & (number < 0), NEGATIVE_AMOUNT)
+    )
+    return F.concat(reason, F.lit(": "), name)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -118,36 +130,22 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     accepted as a JSON number or a string holding one (``"1.5"``, ``"2e-3"``); it must be finite
     and Amount must not be negative. Extra fields are ignored; field names are case-sensitive.
     One lenient pass reads every field as text; a strict parse only decides well-formedness.
+    One row is generated from each parsed one: a filter on the result then stays behind the parsing,
+    where it would otherwise repeat it for every field that it depends on.
     """
-    staged = requests.select(
+    parsed = requests.select(
         "request_id", "received_at", "body",
-        is_json_object(F.col("body")).alias("__is_object"),
-        F.from_json(F.col("body"), _FIELDS_AS_TEXT).alias("__f"),
+        is_json_object(F.col("body")).alias("is_object"),
+        F.from_json(F.col("body"), _FIELDS_AS_TEXT).alias("fields"),
     )
-    values: dict[str, Column] = {}
-    checks: list[Column] = []
-    for field in REQUEST_FIELDS:
-        text = F.col("__f").getField(field)
-        missing = text.isNull()
-        named_non_finite = text.rlike(NON_FINITE_TEXT)
-        numeric_text = text.rlike(JSON_NUMBER)
-        number = F.when(numeric_text, text.try_cast("double"))
-        not_finite = named_non_finite | (numeric_text & ~is_finite(number))
-        not_numeric = ~missing & ~named_non_finite & ~numeric_text
-        checks += [
-            _reason(missing, f"{MISSING_FIELD}: {field}"),
-            _reason(not_numeric, f"{NOT_NUMERIC}: {field}"),
-            _reason(not_finite, f"{NOT_FINITE}: {field}"),
-        ]
-        if field == "Amount":
-            checks.append(_reason(is_finite(number) & (number < F.lit(0.0)), f"{NEGATIVE_AMOUNT}: {field}"))
-        values[field] = number
-    field_errors = F.array_compact(F.array(*checks))
-    errors = F.when(F.col("__is_object"), field_errors).otherwise(F.array(F.lit(f"{MALFORMED}: body")))
-    checked = staged.select("request_id", "received_at", "body", "__f", errors.alias("errors"))
-    checked = checked.withColumn("valid", F.size("errors") == F.lit(0))
-    typed = [F.when(F.col("valid"), v).alias(f) for f, v in values.items()]
-    return checked.select("request_id", "received_at", "body", "valid", "errors", *typed)
+    texts = parsed.withColumn("texts", F.array(*[F.col("fields").getField(f) for f in REQUEST_FIELDS])).drop("fields")
+    numbers = texts.withColumn("numbers", F.transform("texts", lambda text: F.when(text.rlike(JSON_NUMBER), text.try_cast("double"))))
+    found = F.zip_with(F.arrays_zip("texts", "numbers"), F.array(*map(F.lit, REQUEST_FIELDS)), _field_error)
+    errors = F.when(F.col("is_object"), F.array_compact(found)).otherwise(F.array(F.lit(f"{MALFORMED}: body")))
+    checked = numbers.select("request_id", "received_at", "body", F.inline(F.array(F.struct(errors.alias("errors"), "numbers"))))
+    valid = F.size("errors") == F.lit(0)
+    typed = [F.when(valid, F.col("numbers")[i]).alias(f) for i, f in enumerate(REQUEST_FIELDS)]
+    return checked.select("request_id", "received_at", "body", valid.alias("valid"), "errors", *typed)
 
 
 def rejection_reasons(errors: Column) -> Column:
@@ -158,13 +156,8 @@ def rejection_reasons(errors: Column) -> Column:
 def request_rejection_summary(checked: DataFrame) -> DataFrame:
     """Rejected requests per reason, each request once per reason, plus ``'any'`` for all rejected."""
     rejected = checked.filter(~F.col("valid"))
-    per_reason = (
-        rejected.select(F.explode(rejection_reasons(F.col("errors"))).alias("reason"))
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("n_requests"))
-    )
-    overall = rejected.agg(F.count(F.lit(1)).alias("n_requests")).select(F.lit("any").alias("reason"), "n_requests")
-    return per_reason.unionByName(overall).filter(F.col("n_requests") > 0)
+    reasons = F.array_append(rejection_reasons(F.col("errors")), F.lit("any"))
+    return rejected.select(F.explode(reasons).alias("reason")).groupBy("reason").agg(F.count(F.lit(1)).alias("n_requests"))
 
 
 def quarantine_transactions(checked: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.operators import validation as val
 from cardsentry.operators.scoring import active_artifact
+from cardsentry.plans import serving
 from cardsentry.plans.serving import score_requests
 from cardsentry.sources.schemas import RAW_SCHEMA, REQUEST_FIELDS
 from cardsentry.sources.tables import SchemaMismatchError, conform, read_requests, table_path
@@ -139,3 +140,12 @@ def test_stream_reads_a_file_and_a_folder_of_part_files(spark):
         paths = [os.path.join(work, name, p) for p in ("scores", "rejected", "checkpoints")]
         streamed = run_available(spark, source, *paths, artifacts_path=artifacts)
         assert sorted(streamed.select(*batch.columns).collect(), key=repr) == expected
+
+
+def times_parsed(df) -> int:
+    """How often the plan of ``df`` reads the fields of a request body."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+
+
+def test_summary_parses_each_request_once(spark):
+    assert times_parsed(serving.request_rejection_summary(spark, tables("sf0.001"))) == 1
