@@ -149,3 +149,7 @@ def times_parsed(df) -> int:
 
 def test_summary_parses_each_request_once(spark):
     assert times_parsed(serving.request_rejection_summary(spark, tables("sf0.001"))) == 1
+
+
+def test_shadow_scoring_parses_each_request_once(spark):
+    assert times_parsed(serving.shadow_score_candidates(spark, tables("sf0.001"))) == 1
