@@ -153,3 +153,7 @@ def test_summary_parses_each_request_once(spark):
 
 def test_shadow_scoring_parses_each_request_once(spark):
     assert times_parsed(serving.shadow_score_candidates(spark, tables("sf0.001"))) == 1
+
+
+def test_accepted_requests_are_parsed_once(spark):
+    assert times_parsed(serving.accepted_once(spark, tables("sf0.001"))) == 1
