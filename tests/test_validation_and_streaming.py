@@ -157,3 +157,8 @@ def test_shadow_scoring_parses_each_request_once(spark):
 
 def test_accepted_requests_are_parsed_once(spark):
     assert times_parsed(serving.accepted_once(spark, tables("sf0.001"))) == 1
+
+
+def test_rejected_requests_are_parsed_once(spark):
+    checked = val.validate_requests(read_requests(spark, table_path(tables("sf0.001"), "score_requests")))
+    assert times_parsed(val.rejected_requests(checked)) == 1
