@@ -162,3 +162,7 @@ def test_accepted_requests_are_parsed_once(spark):
 def test_rejected_requests_are_parsed_once(spark):
     checked = val.validate_requests(read_requests(spark, table_path(tables("sf0.001"), "score_requests")))
     assert times_parsed(val.rejected_requests(checked)) == 1
+
+
+def test_preprocessing_parses_each_request_once(spark):
+    assert times_parsed(serving.preprocess_requests(spark, tables("sf0.001"))) == 1
