@@ -19,6 +19,8 @@ NEAR_COPY = 80  # percent of the shingles of two documents that near copies have
 NEAR_COPY_BANDS = 48  # at exactly that similarity, all bands miss a pair with a chance of 15 in 100,000
 
 ROW = "_number_of_row"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+DOCUMENTS_AT_ONCE = 1000  # a task and its Python worker both hold a batch of whole documents, coming and going
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -66,8 +68,13 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pass the ``documents`` table through all stages and return the packed pieces."""
     folder = run_dir(spark, "corpus")
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    for number, (name, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}-{name.replace(' ', '-')}"
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, DOCUMENTS_AT_ONCE)
+    try:
+        for number, (name, stage) in enumerate(STAGES):
+            path = f"{folder}/{number}-{name.replace(' ', '-')}"
+            stage(spark, docs, tables_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
     return docs
