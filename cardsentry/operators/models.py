@@ -85,7 +85,7 @@ def boosted_trees(rounds: int = 100, max_depth: int = 6, learning_rate: float =
         lossType="logistic", seed=seed, weightCol=WEIGHT,
     )
     params = {"n_estimators": rounds, "max_depth": max_depth, "learning_rate": learning_rate, "scale_pos_weight": fraud_weight, "seed": seed}
-    return ModelSpec("boosted_trees", est, True, params)
+    return ModelSpec("boosted_trees", est, True, params, trees=True)
 
 
 def declared_models(n_train: int) -> list[ModelSpec]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -76,3 +77,13 @@ def test_trees_grow_on_even_parts(spark):
     uneven = df.where(f"{KEY} < 700").coalesce(1).union(df.where(f"{KEY} >= 700").repartition(20))
     sizes = mdl.in_even_parts(mdl.training_frame(uneven)).rdd.glom().map(len).collect()
     assert len(sizes) == spark.sparkContext.defaultParallelism and sum(sizes) == 800 and max(sizes) < 300
+
+
+def test_boosting_gets_one_part_for_each_core(spark):
+    class Parts:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions()
+
+    df, _, _ = training_rows(spark, n=100)
+    spec = replace(mdl.boosted_trees(), estimator=Parts())
+    assert mdl.fit(spec, mdl.training_frame(df.repartition(20))) == spark.sparkContext.defaultParallelism
