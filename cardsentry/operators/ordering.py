@@ -11,11 +11,12 @@ the bucket size.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsentry.sources.storage import ensure_checkpoint_dir
@@ -104,6 +105,24 @@ def running_sums(
     return out.drop(*[f"__v_{n}" for n in values], *[f"__o_{n}" for n in values])
 
 
+@contextmanager
+def shuffles_in(spark: SparkSession, parts: int) -> Iterator[None]:
+    """Shuffles that run inside have ``parts`` partitions each, which Spark does not merge by their bytes.
+
+    Narrow rows compress so well that a merged partition holds millions of them. The session's own settings are
+    restored afterwards.
+    """
+    settings = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def range_buckets(df: DataFrame, keys: Sequence[str], out: str, n_ranges: int | None = None) -> DataFrame:
     """Add ``out``, the number of the range of ``keys`` that a row lies in; ranges ascend with the keys.
 

@@ -8,8 +8,10 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql.functions import spark_partition_id
 
 from cardsentry.functions import hour_from_time
+from cardsentry.operators import importance
 from cardsentry.operators.calibration import fit_calibration
 from cardsentry.operators.ordering import next_value, range_buckets
 from cardsentry.operators.scoring import active_artifact
@@ -88,6 +90,21 @@ def area(z: np.ndarray, fraud: np.ndarray) -> float:
     return math.floor((ranks[fraud].sum() - n * (n + 1) / 2) / (n * (len(z) - n)) * 1e4 + 0.5) / 1e4
 
 
+def test_importance_spreads_its_scores_over_small_parts(spark, monkeypatch):
+    sizes, settings, rank = [], ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"], importance.roc_auc
+
+    def ranked(scores, *args):
+        sizes.extend(row["count"] for row in scores.groupBy(spark_partition_id()).count().collect())
+        return rank(scores, *args)
+
+    monkeypatch.setattr(importance, "SCORES_PER_PART", 500, raising=False)
+    monkeypatch.setattr(importance, "roc_auc", ranked)
+    before = [spark.conf.get(name) for name in settings]
+    serving.feature_importance(spark, tables("sf0.001")).collect()
+    assert sum(sizes) > 8000 and max(sizes) < 4000
+    assert [spark.conf.get(name) for name in settings] == before
+
+
 @pytest.mark.parametrize("scale", FOLDERS)
 def test_importance_equals_shuffling_by_hand(spark, scale):
     model = active_artifact(serving.artifacts(spark, tables(scale)))
